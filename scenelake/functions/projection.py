@@ -3,7 +3,9 @@
 The map is the Krueger series for the transverse Mercator projection, carried
 to sixth order in the third flattening n (Karney, "Transverse Mercator with an
 accuracy of a few nanometers", J. Geodesy 85, 2011).  Latitude is recovered
-from conformal latitude by Newton's method on tan(latitude).
+from conformal latitude by a sine series whose coefficients are computed once,
+at import, from Newton's method on tan(latitude); the series keeps every
+expression tree small, so Catalyst can inline and push filters through it.
 
 The functions work on DataFrames and add their intermediate values as staged
 projections; each stage references the previous one by name, so Catalyst never
@@ -54,7 +56,49 @@ BETA = [
 # Northing of the poles on the grid: k0 times the meridian quadrant.
 POLE_NORTHING = _KA * math.pi / 2.0
 
-NEWTON_STEPS = 3
+
+
+def _conformal_tau_exact(tau: float) -> float:
+    sig = math.sinh(_E * math.atanh(_E * tau / math.sqrt(1.0 + tau * tau)))
+    return tau * math.sqrt(1.0 + sig * sig) - sig * math.sqrt(1.0 + tau * tau)
+
+
+def _geodetic_from_conformal(chi: float) -> float:
+    """Geodetic latitude of conformal latitude ``chi`` (radians), by Newton's method."""
+    if abs(chi) >= math.pi / 2:
+        return chi
+    taup = math.tan(chi)
+    tau = taup / (1.0 - _E2)
+    for _ in range(20):
+        tp = _conformal_tau_exact(tau)
+        step = ((taup - tp) / math.sqrt(1.0 + tp * tp)
+                * (1.0 + (1.0 - _E2) * tau * tau) / ((1.0 - _E2) * math.sqrt(1.0 + tau * tau)))
+        tau += step
+        if abs(step) <= 1e-16 * max(1.0, abs(tau)):
+            break
+    return math.atan(tau)
+
+
+def _latitude_series(terms: int = 7, samples: int = 128) -> list[float]:
+    """Coefficients c_j of  latitude = chi + sum_j c_j sin(2 j chi).
+
+    latitude - chi is an odd function of 2 chi with period 2 pi, so its sine
+    coefficients follow from the discrete Fourier sum over equally spaced
+    samples; they fall off like n**j, and seven terms leave an error far below
+    1e-15 radians for WGS 84.
+    """
+    thetas = [2.0 * math.pi * k / samples for k in range(samples)]
+    diff = []
+    for th in thetas:
+        chi = math.atan2(math.sin(th / 2.0), math.cos(th / 2.0))
+        chi = chi if chi <= math.pi / 2 else chi - math.pi
+        diff.append(_geodetic_from_conformal(chi) - chi)
+    return [2.0 / samples * sum(f * math.sin(j * th) for f, th in zip(diff, thetas))
+            for j in range(1, terms + 1)]
+
+
+# Conformal-to-geodetic latitude series for the WGS 84 ellipsoid.
+LATITUDE_SERIES = _latitude_series()
 
 
 def is_utm(epsg: Column) -> Column:
@@ -113,21 +157,19 @@ def lonlat_to_tm(
     """
     p = "__tmf_"
     d = F.col(f"{p}dlon")
-    out = df.withColumn(
-        f"{p}dlon", wrap_longitude(F.col(lon) - central_meridian(F.col(zone)))
-    ).withColumn(
-        f"{p}ok",
-        _finite(F.col(lon)) & _finite(F.col(lat)) & F.col(zone).isNotNull() & F.col(south).isNotNull()
-        & F.col(lat).between(-90.0, 90.0) & (F.abs(d) < 90.0),
-    )
-    out = out.withColumn(
-        f"{p}taup", _conformal_tau(F.tan(F.radians(F.col(lat))))
-    ).withColumn(f"{p}lam", F.radians(d))
+    out = df.withColumn(f"{p}dlon", wrap_longitude(F.col(lon) - central_meridian(F.col(zone))))
+    out = out.withColumns({
+        f"{p}ok": _finite(F.col(lon)) & _finite(F.col(lat)) & F.col(zone).isNotNull()
+        & F.col(south).isNotNull() & F.col(lat).between(-90.0, 90.0) & (F.abs(d) < 90.0),
+        f"{p}taup": _conformal_tau(F.tan(F.radians(F.col(lat)))),
+        f"{p}lam": F.radians(d),
+    })
     lam = F.col(f"{p}lam")
     taup = F.col(f"{p}taup")
-    out = out.withColumn(f"{p}xip", F.atan2(taup, F.cos(lam))).withColumn(
-        f"{p}etap", F.asinh(F.sin(lam) / F.sqrt(taup * taup + F.cos(lam) * F.cos(lam)))
-    )
+    out = out.withColumns({
+        f"{p}xip": F.atan2(taup, F.cos(lam)),
+        f"{p}etap": F.asinh(F.sin(lam) / F.sqrt(taup * taup + F.cos(lam) * F.cos(lam))),
+    })
     xip, etap = F.col(f"{p}xip"), F.col(f"{p}etap")
     xi = xip
     eta = etap
@@ -136,9 +178,10 @@ def lonlat_to_tm(
         eta = eta + a * F.cos(2 * j * xip) * F.sinh(2 * j * etap)
     ok = F.col(f"{p}ok")
     northing0 = F.when(F.col(south), F.lit(SOUTH_FALSE_NORTHING)).otherwise(F.lit(0.0))
-    out = out.withColumn(x_out, F.when(ok, FALSE_EASTING + _KA * eta)).withColumn(
-        y_out, F.when(ok, northing0 + _KA * xi)
-    )
+    out = out.withColumns({
+        x_out: F.when(ok, FALSE_EASTING + _KA * eta),
+        y_out: F.when(ok, northing0 + _KA * xi),
+    })
     return out.drop(*[c for c in out.columns if c.startswith(p)])
 
 
@@ -155,34 +198,26 @@ def tm_to_lonlat(
     """
     p = "__tmi_"
     northing0 = F.when(F.col(south), F.lit(SOUTH_FALSE_NORTHING)).otherwise(F.lit(0.0))
-    out = df.withColumn(f"{p}xi", (F.col(y) - northing0) / _KA).withColumn(
-        f"{p}eta", (F.col(x) - FALSE_EASTING) / _KA
-    )
+    out = df.withColumns({
+        f"{p}xi": (F.col(y) - northing0) / _KA,
+        f"{p}eta": (F.col(x) - FALSE_EASTING) / _KA,
+    })
     xi_c, eta_c = F.col(f"{p}xi"), F.col(f"{p}eta")
     xip = xi_c
     etap = eta_c
     for j, b in enumerate(BETA, start=1):
         xip = xip - b * F.sin(2 * j * xi_c) * F.cosh(2 * j * eta_c)
         etap = etap - b * F.cos(2 * j * xi_c) * F.sinh(2 * j * eta_c)
-    out = out.withColumn(f"{p}xip", xip).withColumn(f"{p}etap", etap)
+    out = out.withColumns({f"{p}xip": xip, f"{p}etap": etap})
     xip, etap = F.col(f"{p}xip"), F.col(f"{p}etap")
-    out = out.withColumn(
-        f"{p}taup",
-        F.tan(F.atan2(F.sin(xip), F.sqrt(F.sinh(etap) * F.sinh(etap) + F.cos(xip) * F.cos(xip)))),
-    ).withColumn(f"{p}dlon", F.degrees(F.atan2(F.sinh(etap), F.cos(xip))))
-    out = out.withColumn(f"{p}tau0", F.col(f"{p}taup"))
-    taup = F.col(f"{p}taup")
-    for i in range(NEWTON_STEPS):
-        tau = F.col(f"{p}tau{i}")
-        out = out.withColumn(f"{p}tp{i}", _conformal_tau(tau))
-        tpi = F.col(f"{p}tp{i}")
-        step = (
-            (taup - tpi) / F.sqrt(1.0 + tpi * tpi)
-            * (1.0 + (1.0 - _E2) * tau * tau)
-            / ((1.0 - _E2) * F.sqrt(1.0 + tau * tau))
-        )
-        out = out.withColumn(f"{p}tau{i + 1}", tau + step)
-    tau = F.col(f"{p}tau{NEWTON_STEPS}")
+    out = out.withColumns({
+        f"{p}chi": F.atan2(F.sin(xip), F.sqrt(F.sinh(etap) * F.sinh(etap) + F.cos(xip) * F.cos(xip))),
+        f"{p}dlon": F.degrees(F.atan2(F.sinh(etap), F.cos(xip))),
+    })
+    chi = F.col(f"{p}chi")
+    phi = chi
+    for j, c in enumerate(LATITUDE_SERIES, start=1):
+        phi = phi + c * F.sin(2 * j * chi)
     dlon = F.col(f"{p}dlon")
     ok = (
         _finite(F.col(x)) & _finite(F.col(y)) & F.col(zone).isNotNull() & F.col(south).isNotNull()
@@ -191,9 +226,7 @@ def tm_to_lonlat(
     lon = central_meridian(F.col(zone)) + dlon
     if wrap:
         lon = wrap_longitude(lon)
-    out = out.withColumn(lon_out, F.when(ok, lon)).withColumn(
-        lat_out, F.when(ok, F.degrees(F.atan(tau)))
-    )
+    out = out.withColumns({lon_out: F.when(ok, lon), lat_out: F.when(ok, F.degrees(phi))})
     return out.drop(*[c for c in out.columns if c.startswith(p)])
 
 
@@ -210,18 +243,18 @@ def transform_points(
     """
     p = "__tp_"
     src, dst = F.col(src_epsg), F.col(dst_epsg)
-    out = df.withColumn(f"{p}szone", F.when(is_utm(src), utm_zone(src))).withColumn(
-        f"{p}ssouth", utm_south(src)
-    ).withColumn(f"{p}dzone", F.when(is_utm(dst), utm_zone(dst))).withColumn(
-        f"{p}dsouth", utm_south(dst)
-    )
+    out = df.withColumns({
+        f"{p}szone": F.when(is_utm(src), utm_zone(src)),
+        f"{p}ssouth": utm_south(src),
+        f"{p}dzone": F.when(is_utm(dst), utm_zone(dst)),
+        f"{p}dsouth": utm_south(dst),
+    })
     # Step 1: everything to longitude/latitude.
     out = tm_to_lonlat(out, x, y, f"{p}szone", f"{p}ssouth", f"{p}ulon", f"{p}ulat")
-    out = out.withColumn(
-        f"{p}lon", F.when(src == 4326, F.col(x)).otherwise(F.col(f"{p}ulon"))
-    ).withColumn(
-        f"{p}lat", F.when(src == 4326, F.col(y)).otherwise(F.col(f"{p}ulat"))
-    )
+    out = out.withColumns({
+        f"{p}lon": F.when(src == 4326, F.col(x)).otherwise(F.col(f"{p}ulon")),
+        f"{p}lat": F.when(src == 4326, F.col(y)).otherwise(F.col(f"{p}ulat")),
+    })
     # Step 2: longitude/latitude to the target zone.
     out = lonlat_to_tm(out, f"{p}lon", f"{p}lat", f"{p}dzone", f"{p}dsouth", f"{p}ux", f"{p}uy")
     lon, lat = F.col(f"{p}lon"), F.col(f"{p}lat")
@@ -240,5 +273,5 @@ def transform_points(
         .when(dst == 4326, lat)
         .otherwise(F.col(f"{p}uy"))
     )
-    out = out.withColumn(x_out, x_res.cast("double")).withColumn(y_out, y_res.cast("double"))
+    out = out.withColumns({x_out: x_res.cast("double"), y_out: y_res.cast("double")})
     return out.drop(*[c for c in out.columns if c.startswith(p)])

@@ -289,4 +289,5 @@ def lonlat_to_utm(spark: SparkSession, d: str) -> DataFrame:
 
 
 def point_sample(spark: SparkSession, d: str) -> DataFrame:
-    return pts.point_sample(t.ground_points(spark, d), t.raster_headers(spark, d), t.unique_blocks(spark, d))
+    points = t.read_table(spark, d, "ground_points")
+    return pts.point_sample(points, t.raster_headers(spark, d), t.unique_blocks(spark, d))

@@ -4,8 +4,8 @@ Reprojection is expressed as relational work: output pixels are generated
 from each raster's target grid, mapped back to the source grid with column
 arithmetic (never source to output, which would leave holes), and looked up
 with an equi-join against the source blocks on the block key.  Pixels that
-fall outside the source never enter the join, so fill values cannot pile up
-on one NULL join key.
+fall outside the source keep a clamped block key and stay unmatched, so fill
+values never pile up on one NULL join key.
 """
 
 from __future__ import annotations
@@ -225,11 +225,16 @@ def warp_pixels(blocks: DataFrame, headers: DataFrame, grids: DataFrame) -> Data
         & (F.col("scol") < F.col("sw")) & (F.col("srow") < F.col("sh"))
     )
     keep = ["raster_id", "channel", "py", "px", "block_row", "block_col"]
-    outside = px_rows.where(~inside).select(*keep, F.col("fill").alias("dn"))
-    probe = px_rows.where(inside).select(
-        *keep,
-        (F.col("srow") / F.col("B")).cast("int").alias("sbr"),
-        (F.col("scol") / F.col("B")).cast("int").alias("sbc"),
+    # Every output pixel takes one pass: pixels outside the source keep a
+    # clamped (real) block key, so they hash with their own raster instead of
+    # piling up on one NULL key, and the join condition's ``inside`` flag
+    # leaves them unmatched, to be filled below.
+    srow_c = F.least(F.greatest(F.col("srow"), F.lit(0)), F.col("sh") - 1)
+    scol_c = F.least(F.greatest(F.col("scol"), F.lit(0)), F.col("sw") - 1)
+    probe = px_rows.select(
+        *keep, "fill", F.coalesce(inside, F.lit(False)).alias("inside"),
+        (F.coalesce(srow_c, F.lit(0)) / F.col("B")).cast("int").alias("sbr"),
+        (F.coalesce(scol_c, F.lit(0)) / F.col("B")).cast("int").alias("sbc"),
         (F.col("srow") % F.col("B")).cast("int").alias("si"),
         (F.col("scol") % F.col("B")).cast("int").alias("sj"),
     )
@@ -240,13 +245,13 @@ def warp_pixels(blocks: DataFrame, headers: DataFrame, grids: DataFrame) -> Data
     )
     cond = (
         (probe["raster_id"] == sb["s_raster_id"]) & (probe["channel"] == sb["s_channel"])
-        & (probe["sbr"] == sb["sbr_"]) & (probe["sbc"] == sb["sbc_"])
+        & (probe["sbr"] == sb["sbr_"]) & (probe["sbc"] == sb["sbc_"]) & probe["inside"]
     )
     looked = probe.join(sb, cond, "left")
     idx = F.col("si") * F.col("sbw") + F.col("sj")
     found = F.when(F.col("sj") < F.col("sbw"), F.get(F.col("values"), idx))
-    inside_rows = looked.select(*keep, found.alias("dn"))
-    return inside_rows.unionByName(outside)
+    dn = F.when(F.col("inside"), found).otherwise(F.col("fill"))
+    return looked.select(*keep, dn.alias("dn"))
 
 
 def warp_nearest(blocks: DataFrame, headers: DataFrame, grids: DataFrame) -> DataFrame:
