@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from scenelake.operators import blocks as blk
 from scenelake.operators import catalog as cat
 from scenelake.operators import composite as comp
+from scenelake.operators import export as ex
 from scenelake.operators import geometry as geo
 from scenelake.operators import points as pts
 from scenelake.operators import rasters as ras
 from scenelake.operators import stats
 from scenelake.plans import workspace as ws
+from scenelake.sources import images
 from scenelake.sources import tables as t
 
 # Default output layout: root, catalog and schema of the stage directories.
@@ -291,3 +293,40 @@ def lonlat_to_utm(spark: SparkSession, d: str) -> DataFrame:
 def point_sample(spark: SparkSession, d: str) -> DataFrame:
     points = t.read_table(spark, d, "ground_points")
     return pts.point_sample(points, t.raster_headers(spark, d), t.unique_blocks(spark, d))
+
+
+# -- image files ---------------------------------------------------------------------------
+
+def _rasters_with_blocks(spark: SparkSession, d: str) -> DataFrame:
+    return t.raster_headers(spark, d).join(t.raw_blocks(spark, d).select("raster_id").distinct(),
+                                           "raster_id", "left_semi")
+
+
+def cog_roundtrip(spark: SparkSession, d: str) -> DataFrame:
+    """Write every raster as a COG under a fresh run folder; return the manifest.
+
+    Rasters that could not be written are stored in a report table instead.
+    """
+    out_dir = ws.run_dir(spark, "cog")
+    manifest = ws.overwrite_table(
+        ex.write_cogs(t.unique_blocks(spark, d), _rasters_with_blocks(spark, d), out_dir),
+        ws.DEFAULT_SCHEMA, "cog_manifest",
+    )
+    return manifest.where(F.col("error").isNull()).select(
+        "raster_id", "path", "width", "height", "channels", "levels"
+    )
+
+
+def geotiff_roundtrip(spark: SparkSession, d: str) -> DataFrame:
+    """Write each reprojected raster (channel 1) as a longitude/latitude GeoTIFF."""
+    headers = t.raster_headers(spark, d)
+    grids = _grids(spark, d)
+    tiles = geo.reproject(t.unique_blocks(spark, d), headers, grids).withColumnRenamed("raster_id", "image_id")
+    out_dir = ws.run_dir(spark, "geotiff")
+    paths = ex.unique_image_names(grids).select(
+        "raster_id", F.concat(F.lit(out_dir + "/"), F.col("name")).alias("path")
+    )
+    manifest = ws.overwrite_table(
+        images.write_images(tiles, ex.grid_images(grids, headers, paths)), ws.DEFAULT_SCHEMA, "geotiff_manifest"
+    )
+    return manifest.where(F.col("error").isNull()).select("image_id", "path", "channels")
