@@ -20,6 +20,20 @@ VISIBLE_BANDS = ("B04", "B03", "B02")
 SCENE_KEY = ["tile", "timestamp", "resolution"]
 
 
+# Reference SQL (DuckDB dialect) over the landing tables registered as views.
+RAW_CATALOG_SQL = """
+SELECT DISTINCT prefix, file_name FROM landing_files WHERE file_name IS NOT NULL
+"""
+PATH_JOIN_SQL = """
+SELECT DISTINCT listing_id, prefix || '/' || file_name AS path FROM landing_files
+"""
+BASE_NAME_SQL = """
+SELECT DISTINCT listing_id,
+       regexp_extract(prefix || '/' || file_name, '[^/]*$') AS name
+FROM landing_files
+"""
+
+
 def with_scene_fields(df: DataFrame, name_col: str = "file_name", crs_tag=names.DEFAULT_CRS_TAG) -> DataFrame:
     """Append tile, timestamp, band, resolution and crs parsed from ``name_col``."""
     meta = names.scene_fields(F.col(name_col), crs_tag)

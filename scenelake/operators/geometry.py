@@ -21,6 +21,19 @@ from scenelake.operators.blocks import channel_select
 EDGE_POINTS = 21  # points per raster edge, ends included
 
 
+# Reference SQL (DuckDB dialect): the latest readable header of each raster
+# and its outer extent.
+RASTER_BOUNDS_SQL = """
+WITH latest AS (
+  SELECT raster_id, arg_max(profile, struct_pack(read_at := read_at, profile := profile)) AS p
+  FROM raster_profiles WHERE profile IS NOT NULL GROUP BY raster_id
+)
+SELECT raster_id, p.epsg AS epsg, p.x0 AS west, p.y0 + p.height * p.dy AS south,
+       p.x0 + p.width * p.dx AS east, p.y0 AS north
+FROM latest
+"""
+
+
 def raster_bounds(headers: DataFrame) -> DataFrame:
     """Outer extent of each raster in its own CRS."""
     p = "profile"
