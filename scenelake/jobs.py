@@ -20,6 +20,7 @@ from scenelake.operators import export as ex
 from scenelake.operators import geometry as geo
 from scenelake.operators import points as pts
 from scenelake.operators import rasters as ras
+from scenelake.operators import stages as st
 from scenelake.operators import stats
 from scenelake.plans import workspace as ws
 from scenelake.sources import images
@@ -330,3 +331,69 @@ def geotiff_roundtrip(spark: SparkSession, d: str) -> DataFrame:
         images.write_images(tiles, ex.grid_images(grids, headers, paths)), ws.DEFAULT_SCHEMA, "geotiff_manifest"
     )
     return manifest.where(F.col("error").isNull()).select("image_id", "path", "channels")
+
+
+# -- stage chain ---------------------------------------------------------------------------
+
+def run_stages(spark: SparkSession, d: str, upto: str = "gold", schema: str = ws.DEFAULT_SCHEMA,
+               stage_root: str | None = None) -> dict[str, DataFrame]:
+    """Run raw -> bronze -> silver -> gold, writing every table and image.
+
+    Each stage writes its images under its own folder of ``stage_root`` (a
+    fresh run folder by default) and replaces its tables; later stages read
+    the stored tables, never the plans that made them.  Returns the stored
+    tables by name.
+    """
+    root = stage_root or ws.run_dir(spark, "stages")
+    dirs = {s: f"{root}/{s}" for s in ("bronze", "silver", "gold")}
+    ws.use_namespace(spark, ws.DEFAULT_CATALOG, schema)
+    headers = t.raster_headers(spark, d)
+    blocks = t.unique_blocks(spark, d)
+    out: dict[str, DataFrame] = {}
+    out["raw"] = ws.overwrite_table(cat.raw_catalog(t.landing_events(spark, d)), schema, "raw")
+    bronze = ws.overwrite_table(st.bronze_rows(spark.read.table(ws.table_name(schema, "raw")), dirs["bronze"]),
+                                schema, "bronze")
+    out["bronze"] = bronze
+    to_write, rejects = st.bronze_plan(bronze, headers, blocks)
+    ws.overwrite_table(rejects, schema, "bronze_rejects")
+    bronze_images = ws.overwrite_table(st.write_bronze_images(to_write, headers, blocks), schema, "bronze_images")
+    out["bronze_images"] = bronze_images
+    if upto == "bronze":
+        return out
+    grids = ws.overwrite_table(_grids(spark, d), schema, "silver_grids")
+    silver_all = ws.overwrite_table(st.silver_rows(bronze, bronze_images, headers, dirs["silver"]),
+                                    schema, "silver_rasters")
+    warped = ws.overwrite_table(st.silver_blocks(silver_all, headers, blocks, grids), schema, "silver_blocks")
+    out["silver_images"] = ws.overwrite_table(st.write_silver_images(silver_all, warped, headers, grids),
+                                              schema, "silver_images")
+    out["silver"] = ws.overwrite_table(silver_all.select(*st.SILVER_COLUMNS), schema, "silver")
+    if upto == "silver":
+        return out
+    scenes, members, report = st.gold_plan(silver_all, grids, headers, dirs["gold"])
+    scenes = ws.overwrite_table(scenes, schema, "gold_scenes")
+    ws.overwrite_table(report, schema, "gold_rejects")
+    tiles = st.gold_tiles(scenes, members, warped)
+    out["gold_images"] = ws.overwrite_table(images.write_images(tiles, st.gold_images(scenes)), schema, "gold_images")
+    out["gold"] = ws.overwrite_table(scenes.select(*st.GOLD_COLUMNS), schema, "gold")
+    return out
+
+
+def bronze_catalog(spark: SparkSession, d: str) -> DataFrame:
+    return run_stages(spark, d, "bronze")["bronze"]
+
+
+def silver_catalog(spark: SparkSession, d: str) -> DataFrame:
+    return run_stages(spark, d, "silver")["silver"]
+
+
+def gold_composites(spark: SparkSession, d: str) -> DataFrame:
+    return run_stages(spark, d, "gold")["gold"]
+
+
+def rgb_workflow(spark: SparkSession, d: str) -> DataFrame:
+    return run_stages(spark, d, "gold", schema=ws.DEFAULT_SCHEMA + "_workflow")["gold"]
+
+
+def lineage_trace(spark: SparkSession, d: str) -> DataFrame:
+    tables = run_stages(spark, d, "gold", schema=ws.DEFAULT_SCHEMA + "_lineage")
+    return st.lineage_trace(tables["gold"], tables["silver"], tables["bronze"])

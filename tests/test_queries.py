@@ -99,3 +99,23 @@ def test_jobs_survive_odd_rows(spark, data_dir, name):
     """Nulls, repeated rows and repeated keys must not break any job."""
     df = getattr(jobs, name)(spark, f"{data_dir}/odd")
     assert df.count() >= 0
+
+
+def test_gold_images_hold_the_warped_composite(spark, tables):
+    """Channel sums read back from the gold files equal the composite summary."""
+    from scenelake.sources import images
+    gold = jobs.gold_composites(spark, tables)
+    folder = gold.first()["gold_storage_path"].rsplit("/", 1)[0]
+    scanned = images.scan_blocks(images.list_files(spark, folder))
+    plain = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
+    per = scanned.withColumn("gold_storage_path", plain).join(gold, "gold_storage_path").select(
+        "tile", "timestamp", "resolution", "channel", F.explode("values").alias("v"))
+    sums = per.groupBy("tile", "timestamp", "resolution").agg(
+        *[F.sum(F.when(F.col("channel") == c, F.col("v"))).cast("long").alias(n)
+          for c, n in ((1, "r_sum"), (2, "g_sum"), (3, "b_sum"))])
+    want = jobs.warped_composite_summary(spark, tables).select("tile", "timestamp", "resolution",
+                                                               "r_sum", "g_sum", "b_sum")
+    key = ["tile", "timestamp", "resolution"]
+    both = want.join(sums.select(*key), key, "left_semi")
+    assert both.count() > 0
+    assert _rows(sums.join(both.select(*key), key, "left_semi")) == _rows(both)
