@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenelake.llm.encoding import decode, encode
 from scenelake.llm.near_duplicates import near_duplicates
 from scenelake.sources.tables import read_table
 
@@ -15,3 +18,18 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
         F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary and decode it again, as digests.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = decode(encode(documents, vocabulary).drop("text"), vocabulary)
+    ids = F.col("token_ids")
+    return decoded.select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
