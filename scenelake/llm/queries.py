@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scenelake.llm.encoding import decode, encode
 from scenelake.llm.near_duplicates import near_duplicates
+from scenelake.llm.quality import judge
 from scenelake.sources.tables import read_table
 
 
@@ -33,3 +34,9 @@ def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure every document and judge it by the quality rules."""
+    return judge(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules")
