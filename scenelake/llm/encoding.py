@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenelake.llm import byte_bpe, lexicon
+from scenelake.llm.tables import stored
 from scenelake.llm.word_hash import text_chunks
 from scenelake.plans.workspace import run_dir
 from scenelake.sources.files import write_file
@@ -71,6 +72,23 @@ def word_counts(docs: DataFrame, text_column: str, tables: SharedTables, special
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[bytes]:
+    """The most frequent words, as many as fit in ``most`` without splitting a level.
+
+    Levels are eighths of a power of two of the count, so the driver gets a few
+    hundred level sizes and at most ``most`` words, however large the corpus.
+    """
+    levels = counts.withColumn("level", F.floor(8 * F.log2("n")))
+    sizes = sorted(map(tuple, levels.groupBy("level").count().collect()), reverse=True)
+    total, least = 0, None
+    for level, size in sizes:
+        total += size
+        if total > most:
+            break
+        least = level
+    return [] if least is None else [bytes(row["word"]) for row in levels.where(F.col("level") >= least).select("word").collect()]
+
+
 def compile_lexicon(words: list[bytes], vocabulary: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """The automaton of ``words`` with each word's token ids as its output."""
     words = sorted(set(words) - {b""})
@@ -93,8 +111,7 @@ def encode(docs: DataFrame, vocabulary_path: str, text_column: str = "text", out
     vocabulary, special = byte_bpe.read_vocabulary(vocabulary_path)
     vocabulary["classes"] = byte_bpe.character_classes()
     counts = word_counts(docs, text_column, SharedTables(spark, {"classes": vocabulary["classes"]}), special)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS)
-    words = [bytes(row["word"]) for row in frequent.collect() if bytes(row["word"]) not in special]
+    words = [word for word in frequent_words(stored(counts, "words"), LEXICON_WORDS) if word not in special]
     tables = SharedTables(spark, vocabulary | compile_lexicon(words, vocabulary))
     docs = docs.drop(output)
 
