@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenelake.llm.contamination import covered_words, find_passages
 from scenelake.llm.encoding import decode, encode
 from scenelake.llm.near_duplicates import near_duplicates
 from scenelake.llm.quality import judge
@@ -40,3 +41,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and judge it by the quality rules."""
     return judge(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken_rules")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words lie in ten-word runs shared with which benchmark items."""
+    documents, spans = find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    named = spans.select("id", F.col("item").cast("string").alias("item")).groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    found = documents.join(covered_words(spans), "id", "left").join(named, "id", "left")
+    items, n_hit = F.coalesce("items", F.array().cast("array<string>")), F.coalesce("n_covered", F.lit(0))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", n_hit.cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
