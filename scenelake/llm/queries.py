@@ -11,6 +11,7 @@ from scenelake.llm.contamination import covered_words, find_passages
 from scenelake.llm.encoding import decode, encode
 from scenelake.llm.near_duplicates import near_duplicates
 from scenelake.llm.quality import judge
+from scenelake.llm.repeated_text import remove_repeats
 from scenelake.sources.tables import read_table
 
 
@@ -52,3 +53,12 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_words", n_hit.cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every 100-byte string that also starts earlier in the documents."""
+    found = remove_repeats(read_table(spark, tables_dir, "documents"))
+    sizes = F.transform("removed", lambda span: span["high"] - span["low"])
+    return found.select(
+        F.col("id").alias("doc_id"), "n_bytes", F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -60,11 +60,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Split a text column into runs of rows of about ``limit`` bytes.
 
-    Yields first row, end row, the bytes, and the byte offsets of the rows in
+    A column of large binary values without nulls is taken as it is.  Yields first row, end row, the bytes, and the byte offsets of the rows in
     them (one more than there are rows).  A null text counts as empty.  A text
     longer than the limit forms a run of its own and is never cut.
     """
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    if not pa.types.is_large_binary(column.type):
+        column = pc.fill_null(column, "").cast(pa.large_string())
     _, offsets, data = column.buffers()
     n = len(column)
     if not n:
@@ -78,6 +79,18 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = end
 
 
+class SliceHashes:
+    """Hash any slice of a byte array in constant time."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUE[data] * _POWERS.upto(len(data)), out=self.total[1:])
+        self.shift = _INVERSE_POWERS.upto(len(data) + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.total[ends] - self.total[starts]) * self.shift[starts])
+
+
 @dataclass
 class Words:
     """Words of a run of texts: byte spans, hashes, and each text's first word."""
@@ -101,10 +114,7 @@ def words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> Words:
     begins[edges] = inside[edges]
     stops[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[_LOWER[data]] * _POWERS.upto(len(data)), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * _INVERSE_POWERS.upto(len(data) + 1)[starts])
-    return Words(starts, ends, np.searchsorted(starts, offsets), hashes)
+    return Words(starts, ends, np.searchsorted(starts, offsets), SliceHashes(_LOWER[data]).of(starts, ends))
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
