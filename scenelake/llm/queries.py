@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scenelake.llm.contamination import covered_words, find_passages
 from scenelake.llm.encoding import decode, encode
+from scenelake.llm.line_chunks import remove_repeated_chunks
 from scenelake.llm.near_duplicates import near_duplicates
 from scenelake.llm.quality import judge
 from scenelake.llm.repeated_text import remove_repeats
@@ -62,3 +63,8 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), "n_bytes", F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the multi-line chunks that occur earlier in the table."""
+    return remove_repeated_chunks(read_table(spark, tables_dir, "documents")).select("doc_id", "chunks_removed", "text")
