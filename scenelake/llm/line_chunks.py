@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.llm.tables import computed_once
+
 #: A chunk ends, on average, after so many lines.
 LINES_PER_CHUNK = 4
 
@@ -58,7 +60,8 @@ def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_colu
     kept = F.filter("_chunks", lambda chunk, at: ~F.array_contains("_removed", _mark(chunk, at)))
     cut = cut.withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
     gone = F.coalesce(F.size("_chunks") - F.size("_kept"), F.lit(0))
-    return cut.withColumns({
+    cleaned = cut.withColumns({
         text_column: F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(text_column)),
         "chunks_removed": F.when(F.col("_kept").isNotNull(), gone).otherwise(0),
     }).drop("_chunks", "_kept", "_removed")
+    return computed_once(cleaned, text_column, "chunks_removed").select(*docs.columns, "chunks_removed")

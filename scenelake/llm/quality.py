@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.llm.tables import computed_once
+
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
     "the of and to in is that for it with as was on be by this are from or an at not "
@@ -95,7 +97,8 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": _covered(F.col("_repeated")),
     }
-    return split.withColumns({name: value.cast("long") for name, value in counts.items()}).drop("_words", "_lines", "_windows", "_repeated")
+    counted = split.withColumns({name: value.cast("long") for name, value in counts.items()})
+    return computed_once(counted.drop("_words", "_lines", "_windows", "_repeated"), *counts)
 
 
 def broken(rules: tuple[Rule, ...]) -> Column:
