@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from scenelake.llm.contamination import covered_words, find_passages
 from scenelake.llm.encoding import decode, encode
+from scenelake.llm.licences import scan_licences
 from scenelake.llm.line_chunks import remove_repeated_chunks
 from scenelake.llm.near_duplicates import near_duplicates
+from scenelake.llm.page_text import main_text
 from scenelake.llm.quality import judge
 from scenelake.llm.repeated_text import remove_repeats
 from scenelake.sources.tables import read_table
@@ -68,3 +70,14 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the multi-line chunks that occur earlier in the table."""
     return remove_repeated_chunks(read_table(spark, tables_dir, "documents")).select("doc_id", "chunks_removed", "text")
+
+
+def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the licence statements in its text."""
+    return scan_licences(read_table(spark, tables_dir, "documents")).select("doc_id", F.size("licences").alias("n_licences"), "licences")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    found = main_text(read_table(spark, tables_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
