@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.llm.contamination import covered_words, find_passages
@@ -13,6 +13,7 @@ from scenelake.llm.licences import scan_licences
 from scenelake.llm.line_chunks import remove_repeated_chunks
 from scenelake.llm.near_duplicates import near_duplicates
 from scenelake.llm.page_text import main_text
+from scenelake.llm.personal_data import PATTERNS, find_personal_data
 from scenelake.llm.quality import judge
 from scenelake.llm.repeated_text import remove_repeats
 from scenelake.sources.tables import read_table
@@ -81,3 +82,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     found = main_text(read_table(spark, tables_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("checked", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        F.col("id").alias("doc_id"), *map(count, PATTERNS), F.sha2(listed(F.col("checked")), 256).alias("base_sha256"),
+        listed(F.concat("checked", "selected")).alias("spans"))
