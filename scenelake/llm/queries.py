@@ -16,6 +16,7 @@ from scenelake.llm.page_text import main_text
 from scenelake.llm.personal_data import PATTERNS, find_personal_data
 from scenelake.llm.quality import judge
 from scenelake.llm.repeated_text import remove_repeats
+from scenelake.llm.training_order import training_shards
 from scenelake.sources.tables import read_table
 
 
@@ -97,3 +98,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), *map(count, PATTERNS), F.sha2(listed(F.col("checked")), 256).alias("base_sha256"),
         listed(F.concat("checked", "selected")).alias("spans"))
+
+
+def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as shards of token sequences in a shuffled, resumable training order."""
+    documents = read_table(spark, tables_dir, "documents").select("text")
+    encoded = encode(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return training_shards(encoded, end_id=50256)
