@@ -29,7 +29,8 @@ def with_chunks(docs: DataFrame, text_column: str, lines_per_chunk: int = LINES_
     cut = hashed.withColumn("_ends", places)
     starts = F.concat(F.array(F.lit(0)), F.slice("_ends", 1, F.size("_ends") - 1))
     chunks = F.zip_with(starts, "_ends", lambda a, b: F.array_join(F.slice("_lines", a + 1, b - a), "\n"))
-    return cut.withColumn("_chunks", F.when(F.size("_lines") > 0, chunks)).drop("_lines", "_hashes", "_ends")
+    chunked = cut.withColumn("_chunks", F.when(F.size("_lines") > 0, chunks)).drop("_lines", "_hashes", "_ends")
+    return computed_once(chunked, "_chunks")
 
 
 def _mark(chunk: Column, at: Column) -> Column:
