@@ -148,7 +148,9 @@ def missing_rasters(spark: SparkSession, d: str) -> DataFrame:
 # -- rasters and scenes -----------------------------------------------------------
 
 def band_filter(spark: SparkSession, d: str) -> DataFrame:
-    return ras.band_filter(_rasters(spark, d)).select("raster_id", "tile", "timestamp", "band", "resolution")
+    # every raster counts, also one whose header could not be read
+    ids = t.header_status(spark, d).select("raster_id", F.lit(None).alias("profile"))
+    return ras.band_filter(ras.raster_names(ids, t.landing_events(spark, d))).select("raster_id", "tile", "timestamp", "band", "resolution")
 
 
 def scene_completeness(spark: SparkSession, d: str) -> DataFrame:
@@ -304,11 +306,11 @@ def _rasters_with_blocks(spark: SparkSession, d: str) -> DataFrame:
 
 
 def cog_roundtrip(spark: SparkSession, d: str) -> DataFrame:
-    """Write every raster as a COG under a fresh run folder; return the manifest.
+    """Write every raster as a COG in the job's folder; return the manifest.
 
     Rasters that could not be written are stored in a report table instead.
     """
-    out_dir = ws.run_dir(spark, "cog")
+    out_dir = ws.image_dir(spark, "cog")
     manifest = ws.overwrite_table(
         ex.write_cogs(t.unique_blocks(spark, d), _rasters_with_blocks(spark, d), out_dir),
         ws.DEFAULT_SCHEMA, "cog_manifest",
@@ -323,7 +325,7 @@ def geotiff_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     headers = t.raster_headers(spark, d)
     grids = _grids(spark, d)
     tiles = geo.reproject(t.unique_blocks(spark, d), headers, grids).withColumnRenamed("raster_id", "image_id")
-    out_dir = ws.run_dir(spark, "geotiff")
+    out_dir = ws.image_dir(spark, "geotiff")
     paths = ex.unique_image_names(grids).select(
         "raster_id", F.concat(F.lit(out_dir + "/"), F.col("name")).alias("path")
     )
@@ -339,19 +341,19 @@ def run_stages(spark: SparkSession, d: str, upto: str = "gold", schema: str = ws
                stage_root: str | None = None) -> dict[str, DataFrame]:
     """Run raw -> bronze -> silver -> gold, writing every table and image.
 
-    Each stage writes its images under its own folder of ``stage_root`` (a
-    fresh run folder by default) and replaces its tables; later stages read
+    Each stage writes its images under its own folder of ``stage_root`` (by
+    default one folder for each schema, so that reruns give equal paths) and replaces its tables; later stages read
     the stored tables, never the plans that made them.  Returns the stored
     tables by name.
     """
-    root = stage_root or ws.run_dir(spark, "stages")
+    root = stage_root or ws.image_dir(spark, schema)
     dirs = {s: f"{root}/{s}" for s in ("bronze", "silver", "gold")}
     ws.use_namespace(spark, ws.DEFAULT_CATALOG, schema)
     headers = t.raster_headers(spark, d)
     blocks = t.unique_blocks(spark, d)
     out: dict[str, DataFrame] = {}
     out["raw"] = ws.overwrite_table(cat.raw_catalog(t.landing_events(spark, d)), schema, "raw")
-    bronze = ws.overwrite_table(st.bronze_rows(spark.read.table(ws.table_name(schema, "raw")), dirs["bronze"]),
+    bronze = ws.overwrite_table(st.bronze_rows(out["raw"], dirs["bronze"]),
                                 schema, "bronze")
     out["bronze"] = bronze
     to_write, rejects = st.bronze_plan(bronze, headers, blocks)
@@ -379,15 +381,15 @@ def run_stages(spark: SparkSession, d: str, upto: str = "gold", schema: str = ws
 
 
 def bronze_catalog(spark: SparkSession, d: str) -> DataFrame:
-    return run_stages(spark, d, "bronze")["bronze"]
+    return run_stages(spark, d, "bronze", schema=ws.DEFAULT_SCHEMA + "_bronze")["bronze"]
 
 
 def silver_catalog(spark: SparkSession, d: str) -> DataFrame:
-    return run_stages(spark, d, "silver")["silver"]
+    return run_stages(spark, d, "silver", schema=ws.DEFAULT_SCHEMA + "_silver")["silver"]
 
 
 def gold_composites(spark: SparkSession, d: str) -> DataFrame:
-    return run_stages(spark, d, "gold")["gold"]
+    return run_stages(spark, d, "gold", schema=ws.DEFAULT_SCHEMA + "_gold")["gold"]
 
 
 def rgb_workflow(spark: SparkSession, d: str) -> DataFrame:

@@ -62,9 +62,10 @@ def unique_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded blocks with repeated deliveries removed.
 
     Repeats of one block key are identical rows, so a row-level ``distinct`` is
-    exact and stays a hash aggregation with map-side combining.
+    exact.  Blocks are dealt out by raster first; that one shuffle also serves
+    the joins on ``raster_id`` that follow.
     """
-    return raw_blocks(spark, tables_dir).select(*BLOCK_COLUMNS).distinct()
+    return raw_blocks(spark, tables_dir).select(*BLOCK_COLUMNS).repartition("raster_id").distinct()
 
 
 def ground_points(spark: SparkSession, tables_dir: str) -> DataFrame:
