@@ -150,13 +150,12 @@ def merge_words(table: dict[str, np.ndarray], data: np.ndarray, starts: np.ndarr
     ids = table["byte_ids"][gather(data, starts, sizes)]
     counts, done = np.zeros(len(starts), dtype=np.int64), []
     word = np.arange(len(starts))
+    rank, at = np.zeros(len(ids), dtype=np.int32), np.zeros(len(ids), dtype=np.int32)
+    fresh = np.arange(len(ids))  # symbols whose pair with the next one is new
     while len(word):
-        last = np.zeros(len(ids), dtype=bool)
         firsts = np.cumsum(sizes) - sizes
-        last[firsts + sizes - 1] = True
-        following = np.append(ids[1:], 0)
-        rank, at = _ranks(table, ids, following)
-        rank[last] = NO_MERGE
+        rank[fresh], at[fresh] = _ranks(table, ids[fresh], np.append(ids, 0)[fresh + 1])
+        rank[firsts + sizes - 1] = NO_MERGE
         best = np.minimum.reduceat(rank, firsts)
         chosen = (rank == np.repeat(best, sizes)) & (rank != NO_MERGE)
         # in a run such as "aaa" both pairs are chosen: keep every other one, from the left
@@ -166,13 +165,15 @@ def merge_words(table: dict[str, np.ndarray], data: np.ndarray, starts: np.ndarr
         ids = np.where(chosen, table["merged"][at], ids)
         kept = ~np.append(False, chosen[:-1])
         sizes = np.add.reduceat(kept.astype(np.int64), firsts)
-        ids = ids[kept]
         finished = best == NO_MERGE
         if finished.any():
-            of_finished = np.repeat(finished, sizes)
-            done.append((word[finished], ids[of_finished]))
+            own = np.repeat(finished, np.add.reduceat(np.ones(len(ids), dtype=np.int64), firsts))
+            done.append((word[finished], ids[own]))
             counts[word[finished]] = sizes[finished]
-            ids, word, sizes = ids[~of_finished], word[~finished], sizes[~finished]
+            word, sizes = word[~finished], sizes[~finished]
+            kept &= ~own
+        changed = chosen | np.append(chosen[1:], False)
+        ids, rank, at, fresh = ids[kept], rank[kept], at[kept], np.flatnonzero(changed[kept])
     if not done:
         return np.zeros(0, dtype=np.int32), counts
     order = np.concatenate([w for w, _ in done])

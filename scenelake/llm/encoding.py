@@ -25,7 +25,7 @@ from scenelake.plans.workspace import run_dir
 from scenelake.sources.files import write_file
 
 #: Frequent words in the automaton.  It bounds the automaton's size, not what is encoded.
-LEXICON_WORDS = 1 << 16
+LEXICON_WORDS = 1 << 17
 _CHUNK = 1 << 21
 
 

@@ -22,6 +22,7 @@ from scenelake.llm.word_hash import mix
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 256
 _ROUNDS = 4
+_DOCUMENTS = 256  # whose tokens are in memory at once
 
 
 def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -43,21 +44,23 @@ def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return moved.astype(np.int64)
 
 
-def _stream(encoded: DataFrame, ids_column: str, end_id: int, kind: type) -> DataFrame:
-    """Each batch's tokens as bytes, with the task that read it and its place in the task's stream."""
+def _stream(encoded: DataFrame, ids_column: str, end_id: int, kind: type, piece: int) -> DataFrame:
+    """All tokens as bytes, ``piece`` at most in a row, with the task that read them and their place in its stream."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            lists = batch.column(0)
-            sizes = np.array(lists.value_lengths().fill_null(0), dtype=np.int64)
-            ends = np.cumsum(sizes)[sizes > 0]  # an end mark follows each document that has tokens
-            tokens = np.insert(np.array(lists.flatten(), dtype=np.int64), ends, end_id).astype(kind)
-            if len(tokens):
-                yield pa.RecordBatch.from_pydict({"task": pa.array([task], pa.int32()), "at": [at], "n": [len(tokens)], "tokens": [tokens.tobytes()]})
+            for part in (batch.column(0)[i:i + _DOCUMENTS] for i in range(0, batch.num_rows, _DOCUMENTS)):
+                sizes = np.array(part.value_lengths().fill_null(0), dtype=np.int64)
+                ends = np.cumsum(sizes)[sizes > 0]  # an end mark follows each document that has tokens
+                tokens = np.insert(np.array(part.flatten()), ends, end_id).astype(kind)
+                starts = np.arange(0, len(tokens), piece)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(starts), task, dtype=np.int32)), pa.array(at + starts), pa.array([tokens[i:i + piece].tobytes() for i in starts], pa.binary())],
+                    ["task", "at", "tokens"])
                 at += len(tokens)
 
-    return encoded.select(ids_column).mapInArrow(run, "task int, at long, n long, tokens binary")
+    return encoded.select(ids_column).mapInArrow(run, "task int, at long, tokens binary")
 
 
 def training_shards(
@@ -73,22 +76,22 @@ def training_shards(
     """
     kind = np.uint32 if wide else np.uint16
     width = np.dtype(kind).itemsize
-    stream = stored(_stream(encoded, ids_column, end_id, kind), "stream")
+    stream = stored(_stream(encoded, ids_column, end_id, kind, sequence), "stream")
     before, total = {}, 0
-    for task, n in sorted(map(tuple, stream.groupBy("task").agg(F.sum("n")).collect())):  # one row for each task
+    for task, n in sorted(map(tuple, stream.groupBy("task").agg(F.sum(F.length("tokens") / width).cast("long")).collect())):  # one row for each task
         before[task], total = total, total + n
     count = -(-total // sequence)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                start = before[row["task"]] + row["at"]
-                numbers = np.arange(start // sequence, -(-(start + row["n"]) // sequence))
-                low = np.maximum(numbers * sequence, start)
-                high = np.minimum((numbers + 1) * sequence, start + row["n"])
-                tokens = [row["tokens"][a:b] for a, b in zip((low - start) * width, (high - start) * width, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(permute(numbers, count, key)), pa.array((low - numbers * sequence).astype(np.int32)), pa.array(tokens, pa.binary())], ["slot", "at", "tokens"])
+        for batch in batches:  # a row lies in one sequence or two
+            start = np.array([before[task] for task in batch.column("task").to_pylist()], dtype=np.int64) + np.array(batch.column("at"), dtype=np.int64)
+            number, tokens = start // sequence, batch.column("tokens").to_pylist()
+            room = ((number + 1) * sequence - start) * width
+            rest = [i for i, (a, b) in enumerate(zip(tokens, room, strict=True)) if len(a) > b]
+            slots = permute(np.concatenate([number, number[rest] + 1]), count, key)
+            at = np.concatenate([start - number * sequence, np.zeros(len(rest), dtype=np.int64)]).astype(np.int32)
+            pieces = [a[:b] for a, b in zip(tokens, room, strict=True)] + [tokens[i][room[i]:] for i in rest]
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(at), pa.array(pieces, pa.binary())], ["slot", "at", "tokens"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, filled = None, np.zeros(0, dtype=kind)
