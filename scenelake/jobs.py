@@ -20,6 +20,7 @@ from scenelake.operators import export as ex
 from scenelake.operators import geometry as geo
 from scenelake.operators import points as pts
 from scenelake.operators import rasters as ras
+from scenelake.operators import series
 from scenelake.operators import stages as st
 from scenelake.operators import stats
 from scenelake.plans import workspace as ws
@@ -298,6 +299,16 @@ def point_sample(spark: SparkSession, d: str) -> DataFrame:
     return pts.point_sample(points, t.raster_headers(spark, d), t.unique_blocks(spark, d))
 
 
+def scene_timeseries(spark: SparkSession, d: str) -> DataFrame:
+    """Per tile and ground point, the sample of every scene and band over time."""
+    return series.scene_timeseries(point_sample(spark, d), _rasters(spark, d))
+
+
+def vegetation_monthly(spark: SparkSession, d: str) -> DataFrame:
+    """Per tile and month, the mean vegetation index of all cloud-free pixels."""
+    return series.vegetation_monthly(t.unique_blocks(spark, d).where("channel = 1 AND level = 0"), _rasters(spark, d))
+
+
 # -- image files ---------------------------------------------------------------------------
 
 def _rasters_with_blocks(spark: SparkSession, d: str) -> DataFrame:
