@@ -7,7 +7,7 @@ fingerprints is then extended, word by word, to the whole shared span.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,12 @@ def _fingerprints(found: Words, window: int, short: tuple[int, ...]) -> list[tup
     return chosen
 
 
+def _speller(data: np.ndarray, found: Words) -> Callable[[int, int], list[str]]:
+    """A function that gives the words from one place to another, in lower case."""
+    raw = data.tobytes().lower()  # changes A-Z only
+    return lambda low, high: [raw[a:b].decode() for a, b in zip(found.starts[low:high], found.ends[low:high], strict=True)]
+
+
 def _spans(source: DataFrame, window: int, short: tuple[int, ...], wanted: np.ndarray | None, whole: bool) -> DataFrame:
     """Per text: ``id``, ``n_words`` and its fingerprints with the words around them.
 
@@ -68,8 +74,7 @@ def _spans(source: DataFrame, window: int, short: tuple[int, ...], wanted: np.nd
         for batch in batches:
             for a, b, data, offsets in text_chunks(batch.column("text")):
                 found = words(data, offsets, ALPHANUMERIC)
-                raw = data.tobytes().lower()  # bytes.lower changes A-Z only
-                spell = lambda i, j: [raw[s:e].decode() for s, e in zip(found.starts[i:j], found.ends[i:j], strict=True)]  # noqa: B023
+                spell = _speller(data, found)
                 marks: list[list[dict]] = [[] for _ in range(b - a)]
                 for length, places, hashes in _fingerprints(found, window, short):
                     if wanted is not None:
