@@ -261,13 +261,6 @@ def merge_catalog(catalog: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def catalog_upsert(events: DataFrame, split_id: int) -> DataFrame:
-    """Build a catalog from events up to ``split_id`` and merge the rest into it."""
-    older = events.where(F.col("listing_id") <= split_id)
-    newer = events.where(F.col("listing_id") > split_id)
-    return merge_catalog(file_versions(older), newer).select(*CATALOG_COLUMNS)
-
-
 def missing_rasters(raw: DataFrame, events: DataFrame, header_status: DataFrame,
                     decoded_ids: DataFrame, headers: DataFrame) -> DataFrame:
     """Listed scene files that never became usable rasters, with the reason.
