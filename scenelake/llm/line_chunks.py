@@ -1,68 +1,69 @@
-"""Line dedup: multi-line chunks that occur earlier in the corpus are removed.
+"""Line dedup: runs of two or more lines that occur earlier in the corpus are removed.
 
-Chunk boundaries depend on the lines around them, not on their number, so a
-passage is cut alike wherever it stands.
+Every pair of neighbouring lines is looked up, so a shared run is found whole,
+wherever it stands and however short it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.llm.tables import computed_once
+from scenelake.llm.tables import computed_once, stored
 
-#: A chunk ends, on average, after so many lines.
-LINES_PER_CHUNK = 4
+#: Matches a line that holds more than white space.
+NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
-def with_chunks(docs: DataFrame, text_column: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Add ``_chunks``: the text cut into runs of whole lines, each with its line ends inside.
+def _with_pairs(source: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``pairs``: first and last line number and hash of each line pair.
 
-    A hash rolls over the hashes of a line and the one before it; a chunk ends
-    where it is 0 in the modulus ``lines_per_chunk``.
+    A pair is a line and the next one that isn't blank, with the blank lines between.
     """
-    lines = docs.withColumn("_lines", F.split(F.col(text_column), "\n"))
-    hashed = lines.withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("_hashes", 1, F.size("_hashes") - 1))
-    ends = F.zip_with(before, "_hashes", lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(lines_per_chunk)) == 0)
-    places = F.filter(F.transform(ends, lambda end, at: F.when(end | (at == F.size("_hashes") - 1), at + 1)), lambda at: at.isNotNull())
-    cut = hashed.withColumn("_ends", places)
-    starts = F.concat(F.array(F.lit(0)), F.slice("_ends", 1, F.size("_ends") - 1))
-    chunks = F.zip_with(starts, "_ends", lambda a, b: F.array_join(F.slice("_lines", a + 1, b - a), "\n"))
-    chunked = cut.withColumn("_chunks", F.when(F.size("_lines") > 0, chunks)).drop("_lines", "_hashes", "_ends")
-    return computed_once(chunked, "_chunks")
+    lines = computed_once(source.withColumn("lines", F.split("text", "\n")).drop("text"), "lines")
+    places = F.array_compact(F.transform("lines", lambda line, at: F.when(line.rlike(NOT_BLANK), at)))
+    placed = computed_once(lines.withColumn("at", places), "at")
+    n = F.greatest(F.size("at") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("at", 1, n), F.slice("at", 2, n), lambda low, high: F.struct(
+        low.alias("low"), high.alias("high"), F.xxhash64(F.array_join(F.slice("lines", low + 1, high - low + 1), "\n")).alias("hash")))
+    return placed.withColumn("pairs", pairs).drop("lines", "at")
 
 
-def _mark(chunk: Column, at: Column) -> Column:
-    """One number for a chunk's text and place."""
-    return F.xxhash64(F.xxhash64(chunk), at)
+def _first_places(source: DataFrame, found: DataFrame) -> DataFrame:
+    """First place of each hash in ``found`` whose line pairs are equal byte for byte."""
+    by_doc = found.groupBy("id", "doc").agg(F.collect_list(F.struct("low", "high", "hash")).alias("pairs")).withColumnsRenamed({"id": "_id", "doc": "_doc"})
+    held = source.join(by_doc, F.col("id").eqNullSafe(F.col("_id")) & (F.col("doc") == F.col("_doc")))
+    lines = computed_once(held.select("id", "pairs", F.split("text", "\n").alias("lines")), "lines")
+    texts = lines.select("id", F.explode(F.transform("pairs", lambda x: F.struct(
+        x["low"].alias("low"), x["hash"].alias("hash"), F.array_join(F.slice("lines", x["low"] + 1, x["high"] - x["low"] + 1), "\n").alias("text")))).alias("pair"))
+    firsts = texts.groupBy("pair.hash", "pair.text").agg(F.min(F.struct("id", "pair.low")).alias("first"))
+    return firsts.groupBy("hash").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts = 1").select("hash", "first")
 
 
-def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """Remove chunks of two or more lines that also occur earlier, byte for byte.
+def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Remove runs of two or more lines that also occur earlier, byte for byte.
 
     Earlier means in a document of smaller id, or further ahead in the same
-    document.  All columns stay; ``chunks_removed`` is added.  A null or empty
-    text stays as it is.  Rows that share an id and a text keep the same
-    chunks; rows without an id come first and are left whole.
+    document; runs are judged on the input, and blank lines don't count as
+    lines of a run.  The first occurrence of every line stays.  All columns
+    stay; ``chunks_removed``, the number of gaps, is added.  A null or empty
+    text stays as it is.  Rows that share an id and a text keep the same lines;
+    rows without an id come first and are left whole.
     """
-    rows = with_chunks(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "text", lines_per_chunk)
-    rows = rows.select("id", F.posexplode("_chunks").alias("at", "chunk")).where(F.instr("chunk", "\n") > 0)
-    rows = rows.withColumn("hash", F.xxhash64("chunk"))
+    source = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("doc"), F.col(text_column).alias("text"))
+    pairs = _with_pairs(source).select("id", "doc", F.inline("pairs"))
+    repeated = stored(pairs.groupBy("hash").count().where("count > 1").select("hash"), "repeated_hashes")
+    found = stored(pairs.join(repeated, "hash", "left_semi").select("id", "doc", "low", "high", "hash"), "repeated_pairs")
+    later = found.join(_first_places(source, found), "hash").where(F.struct("id", "low") > F.col("first"))
+    gone = later.groupBy("id", "doc").agg(F.flatten(F.collect_list(F.sequence("low", "high"))).alias("gone"))
 
-    texts = rows.groupBy("hash", "chunk").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-    repeated = texts.groupBy("hash").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.count("*").alias("texts"))
-    repeated = repeated.where("n > 1 AND texts = 1").select("hash", "first")  # chunks of one hash, all equal
-    later = rows.drop("chunk").join(repeated, "hash").where(F.struct("id", "at") > F.col("first"))
-    removed = later.groupBy("id").agg(F.collect_list(F.xxhash64("hash", "at")).alias("_removed"))
-
-    named = docs.join(removed.withColumnRenamed("id", "_id"), F.col(id_column) == F.col("_id"), "left").drop("_id")
-    cut = with_chunks(named, text_column, lines_per_chunk)
-    kept = F.filter("_chunks", lambda chunk, at: ~F.array_contains("_removed", _mark(chunk, at)))
-    cut = cut.withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
-    gone = F.coalesce(F.size("_chunks") - F.size("_kept"), F.lit(0))
-    cleaned = cut.withColumns({
-        text_column: F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(text_column)),
-        "chunks_removed": F.when(F.col("_kept").isNotNull(), gone).otherwise(0),
-    }).drop("_chunks", "_kept", "_removed")
-    return computed_once(cleaned, text_column, "chunks_removed").select(*docs.columns, "chunks_removed")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_doc"))
+    joined = rows.join(gone, (F.col("_id") == F.col("id")) & (F.col("_doc") == F.col("doc")), "left").select("row", "gone")
+    text = F.col("row")[text_column]
+    cut = computed_once(joined.withColumn("lines", F.when(F.col("gone").isNotNull(), F.split(text, "\n"))), "lines")
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"), lambda at: F.get("lines", at))
+    gaps = F.size(F.array_except("gone", F.transform("gone", lambda at: at + 1)))
+    cleaned = computed_once(cut.select(
+        "row", F.when(F.col("gone").isNotNull(), F.array_join(kept, "\n")).otherwise(text).alias("text"),
+        F.when(F.col("gone").isNotNull(), gaps).otherwise(0).alias("chunks_removed")), "text", "chunks_removed")
+    return cleaned.select(*(F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns), "chunks_removed")
