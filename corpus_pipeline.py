@@ -27,7 +27,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut chunks of lines that an earlier document holds; drop documents left without words."""
+    """Cut runs of lines that an earlier document holds; drop documents left without words, as copies are."""
     cut = remove_repeated_chunks(docs).where(r"chunks_removed = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

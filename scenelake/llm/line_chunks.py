@@ -54,7 +54,8 @@ def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_colu
     pairs = _with_pairs(source).select("id", "doc", F.inline("pairs"))
     repeated = stored(pairs.groupBy("hash").count().where("count > 1").select("hash"), "repeated_hashes")
     found = stored(pairs.join(repeated, "hash", "left_semi").select("id", "doc", "low", "high", "hash"), "repeated_pairs")
-    later = found.join(_first_places(source, found), "hash").where(F.struct("id", "low") > F.col("first"))
+    firsts = stored(_first_places(source, found), "first_places")  # a table of its own, so that Spark can split a very common pair's rows
+    later = found.join(firsts, "hash").where(F.struct("id", "low") > F.col("first"))
     gone = later.groupBy("id", "doc").agg(F.flatten(F.collect_list(F.sequence("low", "high"))).alias("gone"))
 
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_doc"))

@@ -19,3 +19,11 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert left[0] == {1, 2, 3, 4, 7} and 3 not in left[1] and left[3] == left[4]
     assert {1, 2} <= left[4] and 4 not in left[4]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left[4]
+
+
+def test_no_fragment_of_a_copy_is_left(spark, tmp_path):
+    prose = lambda n: "\n".join("the " + " ".join(f"w{n}x{i}x{j}" for j in range(9)) for i in range(8 + n % 5))
+    rows = [(100 * copy + n, prose(n), "en", "s", len(prose(n))) for n in range(30) for copy in range(3)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert {r.doc_id: r.text for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {n: prose(n) for n in range(30)}
