@@ -27,3 +27,18 @@ def test_every_similar_passage_holds_a_needed_word():
     needed = needed_words(pairs, 80)
     without = [p for p in pairs if needed.isdisjoint(p.split())]
     assert 200 * len(without) / (len(pairs) + len(without)) < 80
+
+
+def test_statements_inside_longer_text(make_docs):
+    grant = next(text for _, text in TEMPLATES if text.startswith("Permission is"))
+    words = grant.split(" ")
+    lines = [" ".join(words[i:i + 9]) for i in range(0, len(words), 9)]
+    comment = lambda mark: "\n".join([f"{mark} Copyright 2020 Example Ltd.", mark, *(f"{mark} {line}" for line in lines), mark, *(f"{mark} Note {i} on file {i} of part {i}." for i in range(20)), "int x;"])
+    short = "Copyright 2020 Example Ltd. All rights reserved. Released under the MIT License. See LICENSE for details."
+    two = "The code is licensed under the Apache License, Version 2.0, and all of its pictures are licensed under CC BY-SA 4.0 if not marked."
+    other = "All of the code in here is licensed under the Apache License, Version 1.1 and nothing else."
+    got = {r.doc_id: r.licences for r in scan_licences(make_docs([(1, comment(" *")), (2, comment("#")), (3, short), (4, two), (5, other), (6, short + "\n" + short)])).collect()}
+    assert {i: sorted(m.licence for m in found) for i, found in got.items()} == {
+        1: ["MIT"], 2: ["MIT"], 3: ["MIT"], 4: ["Apache-2.0", "CC-BY-SA-4.0"], 5: [], 6: ["MIT", "MIT"]}
+    assert got[3][0].passage == "Released under the MIT License" and got[3][0].percent == 100
+    assert word_pairs(got[1][0].passage) == word_pairs(grant)
