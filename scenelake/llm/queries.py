@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenelake.llm.collocations import collocations
 from scenelake.llm.contamination import covered_words, find_passages
 from scenelake.llm.encoding import decode, encode
 from scenelake.llm.licences import scan_licences
@@ -16,7 +17,9 @@ from scenelake.llm.page_text import main_text
 from scenelake.llm.personal_data import PATTERNS, find_personal_data
 from scenelake.llm.quality import judge
 from scenelake.llm.repeated_text import remove_repeats
+from scenelake.llm.shared_passages import remove_shared_passages
 from scenelake.llm.training_order import training_shards
+from scenelake.llm.whitening import whiten
 from scenelake.sources.tables import read_table
 
 
@@ -105,3 +108,20 @@ def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("text")
     encoded = encode(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return training_shards(encoded, end_id=50256)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations(read_table(spark, tables_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every run of 50 words that an earlier document holds."""
+    found = remove_shared_passages(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["high"] - span["low"])
+    return found.select(F.col("id").alias("doc_id"), "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four strongest components of the table, scaled to unit variance."""
+    return whiten(read_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Each byte with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 #: Bytes of words between white space: all but space and 0x09 to 0x0D.
 NON_SPACE = np.ones(256, dtype=bool)
@@ -101,8 +102,8 @@ class Words:
     hashes: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> Words:
-    """Find and hash the words of texts, with A-Z lower-cased.
+def words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray, fold: bool = True) -> Words:
+    """Find and hash the words of texts, with A-Z lower-cased if ``fold``.
 
     A word is a maximal run of bytes of ``alphabet`` in one text.
     """
@@ -114,7 +115,7 @@ def words(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> Words:
     begins[edges] = inside[edges]
     stops[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(starts, ends, np.searchsorted(starts, offsets), SliceHashes(_LOWER[data]).of(starts, ends))
+    return Words(starts, ends, np.searchsorted(starts, offsets), SliceHashes(LOWER[data] if fold else data).of(starts, ends))
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
