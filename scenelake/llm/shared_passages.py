@@ -25,7 +25,7 @@ GRAM = 8
 #: Words of one document whose passages share an automaton.
 SHARD_WORDS = 4096
 #: Passages of one anchor that stream through one copy of its automaton.
-STREAM_PASSAGES = 1000
+STREAM_PASSAGES = 250
 
 _RUN = "struct<low: int, high: int, open: boolean>"
 
