@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -99,13 +99,10 @@ def compile_lexicon(words: list[bytes], vocabulary: dict[str, np.ndarray]) -> di
     return lexicon.pack(lexicon.minimal_states(words)) | {"output": ids, "output_ends": np.append(0, np.cumsum(counts))}
 
 
-def encode(docs: DataFrame, vocabulary_path: str, text_column: str = "text", output: str = "token_ids") -> DataFrame:
-    """Add each text's token ids as an array column.
+def encoder(docs: DataFrame, vocabulary_path: str, text_column: str, output: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What adds token ids to the batches of ``docs``; a task can go on with them in the same Python process.
 
-    The ids are those of the tokenizer in the file ``vocabulary_path``, without
-    tokens around the text; the name of a special token in a text becomes that
-    token.  A null or empty text gives an empty array.  Other columns stay as
-    they are, but for one named like ``output``, which is replaced.
+    It counts the words of ``docs`` first, to compile the frequent ones.
     """
     spark = docs.sparkSession
     vocabulary, special = byte_bpe.read_vocabulary(vocabulary_path)
@@ -113,7 +110,6 @@ def encode(docs: DataFrame, vocabulary_path: str, text_column: str = "text", out
     counts = word_counts(docs, text_column, SharedTables(spark, {"classes": vocabulary["classes"]}), special)
     words = [word for word in frequent_words(stored(counts, "words"), LEXICON_WORDS) if word not in special]
     tables = SharedTables(spark, vocabulary | compile_lexicon(words, vocabulary))
-    docs = docs.drop(output)
 
     def ids_of(table: dict[str, np.ndarray], data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         found = byte_bpe.split_words(data, offsets, table["classes"], special)
@@ -139,7 +135,19 @@ def encode(docs: DataFrame, vocabulary_path: str, text_column: str = "text", out
                 column = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, column], [*batch.schema.names, output])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(output, T.ArrayType(T.IntegerType()))]))
+    return run
+
+
+def encode(docs: DataFrame, vocabulary_path: str, text_column: str = "text", output: str = "token_ids") -> DataFrame:
+    """Add each text's token ids as an array column.
+
+    The ids are those of the tokenizer in the file ``vocabulary_path``, without
+    tokens around the text; the name of a special token in a text becomes that
+    token.  A null or empty text gives an empty array.  Other columns stay as
+    they are, but for one named like ``output``, which is replaced.
+    """
+    docs = docs.drop(output)
+    return docs.mapInArrow(encoder(docs, vocabulary_path, text_column, output), T.StructType([*docs.schema.fields, T.StructField(output, T.ArrayType(T.IntegerType()))]))
 
 
 def decode(docs: DataFrame, vocabulary_path: str, ids_column: str = "token_ids", output: str = "decoded") -> DataFrame:

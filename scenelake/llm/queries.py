@@ -18,7 +18,7 @@ from scenelake.llm.personal_data import PATTERNS, find_personal_data
 from scenelake.llm.quality import judge
 from scenelake.llm.repeated_text import remove_repeats
 from scenelake.llm.shared_passages import remove_shared_passages
-from scenelake.llm.training_order import training_shards
+from scenelake.llm.training_order import encoded_shards
 from scenelake.llm.whitening import whiten
 from scenelake.sources.tables import read_table
 
@@ -105,9 +105,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as shards of token sequences in a shuffled, resumable training order."""
-    documents = read_table(spark, tables_dir, "documents").select("text")
-    encoded = encode(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return training_shards(encoded, end_id=50256)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return encoded_shards(read_table(spark, tables_dir, "documents"), vocabulary, end_id=50256)
 
 
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:

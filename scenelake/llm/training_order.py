@@ -8,14 +8,15 @@ reads shards from start to end, and resumes at any slot by arithmetic alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scenelake.llm.encoding import encoder
 from scenelake.llm.tables import stored
 from scenelake.llm.word_hash import mix
 
@@ -44,39 +45,69 @@ def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return moved.astype(np.int64)
 
 
-def _stream(encoded: DataFrame, ids_column: str, end_id: int, kind: type, piece: int) -> DataFrame:
-    """All tokens as bytes, ``piece`` at most in a row, with the task that read them and their place in its stream."""
+Batches = Iterator[pa.RecordBatch]
+
+
+def _id_type(vocabulary_size: int) -> type:
+    return np.uint16 if vocabulary_size <= 1 << 16 else np.uint32
+
+
+def _stream(source: DataFrame, ids: Callable[[Batches], Batches], end_id: int, vocabulary_size: int, piece: int) -> DataFrame:
+    """All tokens as bytes, ``piece`` at most in a row, with the task that read them and their place in its stream.
+
+    ``ids`` turns the source's batches into ones whose last column has the token ids.
+    """
+    kind = _id_type(vocabulary_size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, at = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for part in (batch.column(0)[i:i + _DOCUMENTS] for i in range(0, batch.num_rows, _DOCUMENTS)):
+        for batch in ids(batches):
+            for part in (batch.column(batch.num_columns - 1)[i:i + _DOCUMENTS] for i in range(0, batch.num_rows, _DOCUMENTS)):
                 sizes = np.array(part.value_lengths().fill_null(0), dtype=np.int64)
                 ends = np.cumsum(sizes)[sizes > 0]  # an end mark follows each document that has tokens
-                tokens = np.insert(np.array(part.flatten()), ends, end_id).astype(kind)
+                tokens = np.insert(np.array(part.flatten(), dtype=np.int64), ends, end_id)
+                if len(tokens) and not 0 <= tokens.min() <= tokens.max() < vocabulary_size:
+                    raise ValueError(f"token ids must lie between 0 and {vocabulary_size - 1}")
+                tokens = tokens.astype(kind)
                 starts = np.arange(0, len(tokens), piece)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(starts), task, dtype=np.int32)), pa.array(at + starts), pa.array([tokens[i:i + piece].tobytes() for i in starts], pa.binary())],
                     ["task", "at", "tokens"])
                 at += len(tokens)
 
-    return encoded.select(ids_column).mapInArrow(run, "task int, at long, tokens binary")
+    return source.mapInArrow(run, "task int, at long, tokens binary")
 
 
 def training_shards(
-    encoded: DataFrame, end_id: int, key: int = 0, ids_column: str = "token_ids", sequence: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES, wide: bool = False,
+    encoded: DataFrame, end_id: int, key: int = 0, ids_column: str = "token_ids", vocabulary_size: int = 1 << 16, sequence: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES,
 ) -> DataFrame:
     """Deal documents' token ids into shards of fixed-length sequences in training order.
 
     Returns ``shard``, ``first_slot``, ``sequences`` and ``tokens``: the shard's
-    sequences one after the other, as little-endian 16-bit ids (32-bit if
-    ``wide``).  Shards are sorted.  ``end_id`` follows each document and fills
-    up the stream's last sequence.  Documents without tokens add nothing; a
-    table without tokens gives no shards.
+    sequences one after the other, as little-endian ids of 16 bits, or of 32 if
+    the vocabulary has over 65,536 tokens.  Shards are sorted.  ``end_id``
+    follows each document and fills up the stream's last sequence.  Documents
+    without tokens add nothing; a table without tokens gives no shards.  An id
+    outside the vocabulary is an error.  Documents are taken in the order of
+    the table's files, so the same files give the same shards.
     """
-    kind = np.uint32 if wide else np.uint16
+    stream = _stream(encoded.select(ids_column), lambda batches: batches, end_id, vocabulary_size, sequence)
+    return _dealt(stored(stream, "stream"), end_id, key, vocabulary_size, sequence, per_shard)
+
+
+def encoded_shards(
+    docs: DataFrame, vocabulary_path: str, end_id: int, key: int = 0, text_column: str = "text", vocabulary_size: int = 1 << 16, sequence: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES,
+) -> DataFrame:
+    """Encode texts and deal their token ids into shards, as ``training_shards`` does, in one pass."""
+    source = docs.select(text_column)
+    stream = _stream(source, encoder(source, vocabulary_path, text_column, "token_ids"), end_id, vocabulary_size, sequence)
+    return _dealt(stored(stream, "stream"), end_id, key, vocabulary_size, sequence, per_shard)
+
+
+def _dealt(stream: DataFrame, end_id: int, key: int, vocabulary_size: int, sequence: int, per_shard: int) -> DataFrame:
+    """Cut the stream into sequences and deal them into shards by their slots."""
+    kind = _id_type(vocabulary_size)
     width = np.dtype(kind).itemsize
-    stream = stored(_stream(encoded, ids_column, end_id, kind, sequence), "stream")
     before, total = {}, 0
     for task, n in sorted(map(tuple, stream.groupBy("task").agg(F.sum(F.length("tokens") / width).cast("long")).collect())):  # one row for each task
         before[task], total = total, total + n
@@ -122,3 +153,17 @@ def read_slots(shards: DataFrame, first: int, sequence: int = SEQUENCE_TOKENS, w
     slots = rows.select("first_slot", "tokens", F.explode(F.sequence("first_slot", F.col("first_slot") + F.col("sequences") - 1)).alias("slot")).where(F.col("slot") >= first)
     begin = ((F.col("slot") - F.col("first_slot")) * sequence * width + 1).cast("int")
     return slots.select("slot", F.substring("tokens", begin, F.lit(sequence * width)).alias("tokens"))
+
+
+def write_shard_files(shards: DataFrame, path: str) -> DataFrame:
+    """Write shards as binary files into the new folder ``path``, on any storage that Spark can write.
+
+    A file holds consecutive shards, each followed by one line feed.  All shards
+    but the last have one length, so a slot's bytes are found by arithmetic.
+    Files appear once they are complete.  Returns ``file``, ``length`` and
+    ``first_byte``, its place in the sequence of all files.
+    """
+    shards.select(F.col("tokens").cast("string")).write.text(path)
+    files = shards.sparkSession.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length")
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    return files.withColumn("first_byte", F.coalesce(F.sum("length").over(before), F.lit(0)))

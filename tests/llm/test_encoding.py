@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from scenelake.llm.encoding import decode, encode, frequent_words
 from scenelake.llm.lexicon import look_up, minimal_states, pack
-from scenelake.llm.training_order import permute, read_slots, training_shards
+from scenelake.llm.training_order import encoded_shards, permute, read_slots, training_shards, write_shard_files
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +63,24 @@ def test_shards_hold_every_document_and_resume(spark):
     assert sorted(found) == sorted(tuple(d) for d in docs if d)
     assert [r.slot for r in sorted(read_slots(shards, n - 3, sequence=32).collect())] == [n - 3, n - 2, n - 1]
     assert training_shards(encoded.where("false"), end_id=0).count() == 0
+
+
+def test_large_vocabularies_keep_their_ids(spark):
+    encoded = spark.createDataFrame([([70000, 5, 65536],)], "token_ids array<int>")
+    row = training_shards(encoded, end_id=1, vocabulary_size=100_000, sequence=2).first()
+    assert sorted(np.frombuffer(row.tokens, np.uint32).tolist()) == [1, 5, 65536, 70000]
+    with pytest.raises(Exception, match="between 0 and 65535"):
+        training_shards(encoded, end_id=1).count()
+
+
+def test_shard_files_hold_the_encoded_texts(make_docs, odd_texts, vocabulary, tmp_path):
+    docs = make_docs(odd_texts)
+    shards = encoded_shards(docs, vocabulary, end_id=50256, sequence=64, per_shard=5).cache()
+    want = training_shards(encode(docs, vocabulary), end_id=50256, sequence=64, per_shard=5)
+    rows = shards.collect()
+    assert rows == want.collect() and [r.shard for r in rows] == list(range(len(rows)))
+    files = write_shard_files(shards, str(tmp_path / "shards")).orderBy("first_byte").collect()
+    data = b"".join(open(f.file.removeprefix("file:"), "rb").read() for f in files)
+    assert [len(data[:f.first_byte]) for f in files] == [f.first_byte for f in files]
+    stride = 64 * 5 * 2 + 1
+    assert all(data[r.shard * stride:r.shard * stride + len(r.tokens)] == r.tokens for r in rows) and len(rows) > 20
