@@ -1,18 +1,33 @@
-"""Line dedup: runs of two or more lines that occur earlier in the corpus are removed.
+"""Line dedup: runs of lines that occur earlier in the corpus are removed.
 
 Every pair of neighbouring lines is looked up, so a shared run is found whole,
-wherever it stands and however short it is.
+wherever it stands.  Runs of few words stay: lines such as closing brackets
+recur in any source code, and cutting them would break it.  A document that is
+a near copy of an earlier one goes as a whole, so that no fragment is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.llm.tables import computed_once, stored
 
 #: Matches a line that holds more than white space.
 NOT_BLANK = r"[^\x20\x09-\x0D]"
+#: Words that a run must hold to be removed.
+LEAST_WORDS = 10
+#: Words of a shingle, and the share of shingles that a near copy has in common with its original.
+SHINGLE_WORDS = 5
+COPY_PERCENT = 80
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+
+
+def _count_words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(NOT_BLANK + "+"))
 
 
 def _with_pairs(source: DataFrame) -> DataFrame:
@@ -29,42 +44,77 @@ def _with_pairs(source: DataFrame) -> DataFrame:
     return placed.withColumn("pairs", pairs).drop("lines", "at")
 
 
-def _first_places(source: DataFrame, found: DataFrame) -> DataFrame:
-    """First place of each hash in ``found`` whose line pairs are equal byte for byte."""
+def _texts_of(source: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents that hold line pairs ``found``, with those pairs."""
     by_doc = found.groupBy("id", "doc").agg(F.collect_list(F.struct("low", "high", "hash")).alias("pairs")).withColumnsRenamed({"id": "_id", "doc": "_doc"})
     held = source.join(by_doc, F.col("id").eqNullSafe(F.col("_id")) & (F.col("doc") == F.col("_doc")))
+    return held.select("id", "doc", "text", "pairs")
+
+
+def _first_places(held: DataFrame) -> DataFrame:
+    """First place of each line pair: ``hash``, ``words`` and ``first``; pairs are compared byte for byte."""
     lines = computed_once(held.select("id", "pairs", F.split("text", "\n").alias("lines")), "lines")
     texts = lines.select("id", F.explode(F.transform("pairs", lambda x: F.struct(
         x["low"].alias("low"), x["hash"].alias("hash"), F.array_join(F.slice("lines", x["low"] + 1, x["high"] - x["low"] + 1), "\n").alias("text")))).alias("pair"))
     firsts = texts.groupBy("pair.hash", "pair.text").agg(F.min(F.struct("id", "pair.low")).alias("first"))
-    return firsts.groupBy("hash").agg(F.min("first").alias("first"), F.count("*").alias("texts")).where("texts = 1").select("hash", "first")
+    firsts = firsts.withColumns({"low_words": _count_words(F.substring_index("text", "\n", 1)), "words": _count_words(F.col("text"))})
+    single = firsts.groupBy("hash").agg(F.min(F.struct("first", "low_words", "words")).alias("pair"), F.count("*").alias("texts"))
+    return single.where("texts = 1").select("hash", "pair.*")
+
+
+def _long_runs(later: DataFrame, least_words: int) -> DataFrame:
+    """Join repeated line pairs into runs and keep those of enough words: first and last line number."""
+    in_text = Window.partitionBy("id", "doc").orderBy("low")
+    begins = F.coalesce(F.lag("high").over(in_text) != F.col("low"), F.lit(True)).cast("int")
+    numbered = later.dropDuplicates(["id", "doc", "low"]).withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_text))
+    runs = numbered.groupBy("id", "doc", "run").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), (F.sum("low_words") + F.max_by(F.col("words") - F.col("low_words"), "low")).alias("words"))
+    return runs.where(F.col("words") >= least_words)
+
+
+def _near_copies(held: DataFrame, later: DataFrame) -> DataFrame:
+    """Documents that are nearly the same as the earlier one that most of their repeated lines stand in."""
+    shared = later.where(F.col("first.id") < F.col("id")).groupBy("id", "doc", F.col("first.id").alias("source")).agg(F.sum("words").alias("words"))
+    main = shared.groupBy("id", "doc").agg(F.max_by("source", F.struct("words", "source")).alias("source"))
+    words = computed_once(held.select("id", "doc", _words(F.col("text")).alias("words")), "words")
+    last = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))
+    sets = stored(words.select("id", "doc", F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice("words", i + 1, SHINGLE_WORDS)))).alias("own")), "line_shingles")
+    both = main.join(sets, ["id", "doc"]).join(sets.select(F.col("id").alias("source"), F.col("own").alias("other")), "source")
+    sized = computed_once(both.select("id", "doc", F.size(F.array_intersect("own", "other")).alias("common"), (F.size("own") + F.size("other")).alias("sizes")), "common", "sizes")
+    return sized.where(100 * F.col("common") >= COPY_PERCENT * (F.col("sizes") - F.col("common"))).select("id", "doc").distinct()
 
 
-def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Remove runs of two or more lines that also occur earlier, byte for byte.
+def remove_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """Remove runs of lines that also occur earlier, byte for byte.
 
-    Earlier means in a document of smaller id, or further ahead in the same
-    document; runs are judged on the input, and blank lines don't count as
-    lines of a run.  The first occurrence of every line stays.  All columns
-    stay; ``chunks_removed``, the number of gaps, is added.  A null or empty
-    text stays as it is.  Rows that share an id and a text keep the same lines;
-    rows without an id come first and are left whole.
+    A run has two lines and ``least_words`` words at least.  Earlier means in a
+    document of smaller id, or further ahead in the same document; runs are
+    judged on the input, and blank lines don't count as lines of a run.  The
+    first occurrence of every run stays.  A document whose text is nearly that
+    of an earlier one, with which it shares most of its repeated lines, is left
+    empty.  All columns stay; ``chunks_removed``, the number of gaps, is added
+    or replaced.  A null or empty text stays as it is.  Rows that share an id
+    and a text keep the same lines; rows without an id come first and are left
+    whole.
     """
+    docs = docs.drop("chunks_removed")
     source = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("doc"), F.col(text_column).alias("text"))
     pairs = _with_pairs(source).select("id", "doc", F.inline("pairs"))
     repeated = stored(pairs.groupBy("hash").count().where("count > 1").select("hash"), "repeated_hashes")
     found = stored(pairs.join(repeated, "hash", "left_semi").select("id", "doc", "low", "high", "hash"), "repeated_pairs")
-    firsts = stored(_first_places(source, found), "first_places")  # a table of its own, so that Spark can split a very common pair's rows
-    later = found.join(firsts, "hash").where(F.struct("id", "low") > F.col("first"))
-    gone = later.groupBy("id", "doc").agg(F.flatten(F.collect_list(F.sequence("low", "high"))).alias("gone"))
+    held = stored(_texts_of(source, found), "line_texts")
+    firsts = stored(_first_places(held), "first_places")  # a table of its own, so that Spark can split a very common pair's rows
+    later = stored(found.join(firsts, "hash").where(F.struct("id", "low") > F.struct("first.id", "first.low")), "later_pairs")
+    gone = _long_runs(later, least_words).groupBy("id", "doc").agg(F.flatten(F.collect_list(F.sequence("low", "high"))).alias("gone"))
+    gone = gone.join(_near_copies(held, later).withColumn("copy", F.lit(True)), ["id", "doc"], "full").withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))
 
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_doc"))
-    joined = rows.join(gone, (F.col("_id") == F.col("id")) & (F.col("_doc") == F.col("doc")), "left").select("row", "gone")
+    joined = rows.join(gone, (F.col("_id") == F.col("id")) & (F.col("_doc") == F.col("doc")), "left").select("row", "gone", "copy")
     text = F.col("row")[text_column]
-    cut = computed_once(joined.withColumn("lines", F.when(F.col("gone").isNotNull(), F.split(text, "\n"))), "lines")
+    cut = computed_once(joined.withColumn("lines", F.when(F.col("gone").isNotNull() & F.col("copy").isNull(), F.split(text, "\n"))), "lines")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone"), lambda at: F.get("lines", at))
     gaps = F.size(F.array_except("gone", F.transform("gone", lambda at: at + 1)))
     cleaned = computed_once(cut.select(
-        "row", F.when(F.col("gone").isNotNull(), F.array_join(kept, "\n")).otherwise(text).alias("text"),
-        F.when(F.col("gone").isNotNull(), gaps).otherwise(0).alias("chunks_removed")), "text", "chunks_removed")
+        "row", F.when(F.col("copy"), "").when(F.col("gone").isNotNull(), F.array_join(kept, "\n")).otherwise(text).alias("text"),
+        F.when(F.col("copy"), 1).when(F.col("gone").isNotNull(), gaps).otherwise(0).alias("chunks_removed")), "text", "chunks_removed")
     return cleaned.select(*(F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns), "chunks_removed")

@@ -17,7 +17,7 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
         assert docs.columns[:len(columns)] == columns
         left.append({r.doc_id for r in docs.collect()})
     assert left[0] == {1, 2, 3, 4, 7} and 3 not in left[1] and left[3] == left[4]
-    assert {1, 2} <= left[4] and 4 not in left[4]
+    assert left[4] == {1, 2}
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left[4]
 
 

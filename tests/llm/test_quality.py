@@ -3,7 +3,10 @@ from collections import Counter
 
 from scenelake.llm.quality import judge
 
-CLEAN = " ".join(f"The {word} of this house was seen by people number {i}." for i, word in enumerate("door roof wall floor lamp desk chair table".split()))
+CLEAN = """The old house stood at the end of a narrow lane, and its windows looked out over the river.
+Every morning a boat came by with letters, bread and news from the town.
+My aunt would walk down to the landing, talk with the skipper for a while, and carry everything back up in one basket.
+In winter, when ice closed the water, we had to wait for weeks until somebody crossed the hills on skis."""
 
 
 def test_measures_equal_brute_force(make_docs, odd_texts):

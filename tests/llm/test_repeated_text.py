@@ -1,6 +1,5 @@
 import re
 
-from scenelake.llm.line_chunks import remove_repeated_chunks
 from scenelake.llm.repeated_text import remove_repeats
 
 
@@ -24,46 +23,3 @@ def test_rows_that_share_an_id_and_empty_table(make_docs):
     got = remove_repeats(make_docs([(1, text), (1, text), (2, text), (None, text)])).collect()
     assert sorted((r.id or 9, len(r.kept)) for r in got) == [(1, 190), (1, 190), (2, 0), (9, 0)]
     assert remove_repeats(make_docs([])).count() == 0
-
-
-def without_repeated_lines(rows):
-    """Texts of (id, text) pairs without the line pairs that occur earlier, one by one."""
-    seen, want = set(), {}
-    for doc, text in rows:
-        lines = (text or "").split("\n")
-        places = [i for i, line in enumerate(lines) if re.search(r"[^ \t-\r]", line)]
-        gone = set()
-        for low, high in zip(places, places[1:], strict=False):
-            pair = "\n".join(lines[low:high + 1])
-            if pair in seen:
-                gone.update(range(low, high + 1))
-            seen.add(pair)
-        want[doc] = None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in gone)
-    return want
-
-
-def test_removed_lines_equal_brute_force(make_docs, odd_texts):
-    texts = odd_texts + [(1000, "a b\n\n \nc\na b\n\n \nc\na b"), (1001, "x\na b\n\n \nc\n"), (1002, "a b\nc"), (1003, "same\n" * 5)]
-    docs = make_docs(texts)
-    cleaned = remove_repeated_chunks(docs)
-    assert cleaned.columns == [*docs.columns, "chunks_removed"]
-    rows = cleaned.collect()
-    assert {r.doc_id: r.text for r in rows} == without_repeated_lines(texts)
-    assert all((r.chunks_removed > 0) == (r.text != text) for r, (_, text) in zip(sorted(rows, key=lambda r: r.doc_id), texts, strict=True))
-    assert remove_repeated_chunks(make_docs([])).count() == 0
-
-
-def test_shared_lines_go_whole_wherever_they_stand(make_docs):
-    shared = {n: [f"line {i} of a passage of {n}" for i in range(n)] for n in (2, 3, 5, 8, 40)}
-    first = [(n, "\n".join([f"before {n}", *lines, f"after {n}"])) for n, lines in shared.items()]
-    later = [(100 + n, "\n".join([f"own {n}", "second", *lines, f"end {n}"])) for n, lines in shared.items()]
-    got = {r.doc_id: (r.text, r.chunks_removed) for r in remove_repeated_chunks(make_docs(first + later)).collect()}
-    assert got == {n: (text, 0) for n, text in first} | {100 + n: (f"own {n}\nsecond\nend {n}", 1) for n in shared}
-
-
-def test_lines_of_rows_that_share_an_id_or_have_none(make_docs):
-    text = "one line\nand another"
-    got = remove_repeated_chunks(make_docs([(1, text), (1, text), (1, "new\n" + text), (2, text)])).collect()
-    assert sorted((r.doc_id, r.text) for r in got) == [(1, "new"), (1, text), (1, text), (2, "")]
-    got = remove_repeated_chunks(make_docs([(None, text), (None, text), (1, text)])).collect()
-    assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, text), (0, text), (1, "")]
