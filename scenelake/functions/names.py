@@ -9,11 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A scene band file name: TILE_YYYYMMDDTHHMMSS_BAND_RES.jp2.  Tile and band are
+# A scene band file name: TILE_YYYYMMDDTHHMMSS_BAND_RES and an extension, by default ".jp2".  Tile and band are
 # upper-case ASCII letters and digits, the resolution is digits then m or M, the
-# extension is lower case.  One line feed after ".jp2" is tolerated; \z (not $)
+# extension is lower case.  One line feed after the extension is tolerated; \z (not $)
 # anchors the true end so no other trailing character is accepted.
-SCENE_NAME_PATTERN = r"^([A-Z0-9]+)_([0-9]{8}T[0-9]{6})_([A-Z0-9]+)_([0-9]+[mM])\.jp2\n?\z"
+SCENE_NAME = r"^([A-Z0-9]+)_([0-9]{8}T[0-9]{6})_([A-Z0-9]+)_([0-9]+[mM])"
+
+
+def scene_name_pattern(extension: str = "jp2") -> str:
+    return rf"{SCENE_NAME}\.{extension}\n?\z"
+
+
+SCENE_NAME_PATTERN = scene_name_pattern()
 
 # The constant CRS tag that the catalog stages attach to every matching name.
 DEFAULT_CRS_TAG = "EPSG:32632"
@@ -32,10 +39,6 @@ def matches_scene_name(name: Column) -> Column:
     return name.rlike(SCENE_NAME_PATTERN)
 
 
-def _group(name: Column, idx: int) -> Column:
-    return F.regexp_extract(name, SCENE_NAME_PATTERN, idx)
-
-
 def sensing_time(stamp: Column) -> Column:
     """Parse a compact ``YYYYMMDDTHHMMSS`` stamp as wall-clock time.
 
@@ -59,21 +62,22 @@ def sensing_time(stamp: Column) -> Column:
     )
 
 
-def scene_fields(name: Column, crs_tag: str | Column = DEFAULT_CRS_TAG) -> Column:
+def scene_fields(name: Column, crs_tag: str | Column = DEFAULT_CRS_TAG, extension: str = "jp2") -> Column:
     """Parse a file name into ``struct<tile, timestamp, band, resolution, crs>``.
 
     A name that is not a scene band file name (or is NULL) gives a struct of
     five NULLs, never a NULL struct, so ``select("meta.*")`` always works.
     A matching name with an impossible date keeps its other four fields.
     """
-    ok = F.coalesce(matches_scene_name(name), F.lit(False))
+    pattern = scene_name_pattern(extension)
+    ok = F.coalesce(name.rlike(pattern), F.lit(False))
 
     def part(idx: int) -> Column:
-        return F.when(ok, _group(name, idx))
+        return F.when(ok, F.regexp_extract(name, pattern, idx))
 
     return F.struct(
         part(1).alias("tile"),
-        F.when(ok, sensing_time(_group(name, 2))).alias("timestamp"),
+        F.when(ok, sensing_time(F.regexp_extract(name, pattern, 2))).alias("timestamp"),
         part(3).alias("band"),
         part(4).alias("resolution"),
         F.when(ok, _lit(crs_tag)).cast("string").alias("crs"),
@@ -107,6 +111,11 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def directory(path: Column) -> Column:
+    """A path without its last segment; empty if it has only one."""
+    return F.regexp_replace(path, r"/?[^/]*\z", "")
+
+
 # The last extension of a base name: a dot that is not the first character,
 # followed by at least one non-dot character up to the end of the text.
 _LAST_EXTENSION = r"(?<=[\s\S])\.[^.]+\z"

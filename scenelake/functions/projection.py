@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -275,3 +276,20 @@ def transform_points(
     )
     out = out.withColumns({x_out: x_res.cast("double"), y_out: y_res.cast("double")})
     return out.drop(*[c for c in out.columns if c.startswith(p)])
+
+
+def grid_coordinates(lon: np.ndarray, lat: np.ndarray, epsg: int) -> tuple[np.ndarray, np.ndarray]:
+    """``lonlat_to_tm`` for whole arrays: UTM coordinates, NaN where they aren't defined."""
+    far = (lon - (epsg % 100 * 6 - 183) + 180.0) % 360.0 - 180.0
+    defined = np.isfinite(lon) & np.isfinite(lat) & (np.abs(lat) <= 90.0) & (np.abs(far) < 90.0)
+    lam, phi = np.radians(np.where(defined, far, 0.0)), np.radians(np.where(defined, lat, 0.0))
+    tau = np.tan(phi)
+    sig = np.sinh(_E * np.arctanh(_E * tau / np.sqrt(1.0 + tau * tau)))
+    taup = tau * np.sqrt(1.0 + sig * sig) - sig * np.sqrt(1.0 + tau * tau)
+    xip, etap = np.arctan2(taup, np.cos(lam)), np.arcsinh(np.sin(lam) / np.hypot(taup, np.cos(lam)))
+    order = 2 * np.arange(1, len(ALPHA) + 1).reshape(-1, *[1] * lon.ndim)
+    alpha = np.reshape(ALPHA, order.shape)
+    xi = xip + (alpha * np.sin(order * xip) * np.cosh(order * etap)).sum(axis=0)
+    eta = etap + (alpha * np.cos(order * xip) * np.sinh(order * etap)).sum(axis=0)
+    north = SOUTH_FALSE_NORTHING if epsg >= 32701 else 0.0
+    return np.where(defined, FALSE_EASTING + _KA * eta, np.nan), np.where(defined, north + _KA * xi, np.nan)

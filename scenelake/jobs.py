@@ -22,10 +22,13 @@ from scenelake.operators import points as pts
 from scenelake.operators import rasters as ras
 from scenelake.operators import series
 from scenelake.operators import stages as st
-from scenelake.operators import stats
+from scenelake.operators import spectral, stats
+from scenelake.operators import warp
+from scenelake.plans import workflow
 from scenelake.plans import workspace as ws
 from scenelake.sources import images
 from scenelake.sources import tables as t
+from scenelake.streaming import images as arriving
 
 # Default output layout: root, catalog and schema of the stage directories.
 DEFAULT_ROOT = ws.DEFAULT_IMAGE_ROOT
@@ -192,7 +195,7 @@ def pixel_view(spark: SparkSession, d: str) -> DataFrame:
 
 def retile(spark: SparkSession, d: str) -> DataFrame:
     headers = t.raster_headers(spark, d)
-    return blk.retile(blk.pixel_view(t.unique_blocks(spark, d), headers), headers, 128)
+    return blk.retile(t.unique_blocks(spark, d), headers, 128)
 
 
 def overviews(spark: SparkSession, d: str) -> DataFrame:
@@ -245,10 +248,7 @@ def _grids(spark: SparkSession, d: str) -> DataFrame:
 
 
 def warped_composite_summary(spark: SparkSession, d: str) -> DataFrame:
-    headers = t.raster_headers(spark, d)
-    grids = _grids(spark, d)
-    warped = geo.warp_nearest(t.unique_blocks(spark, d), headers, grids)
-    return comp.warped_composite_summary(_rasters(spark, d), warped, grids)
+    return comp.warped_composite_summary(_rasters(spark, d), t.raw_blocks(spark, d), t.raster_headers(spark, d), _grids(spark, d))
 
 
 # -- geometry ------------------------------------------------------------------------------
@@ -273,11 +273,12 @@ def target_grid(spark: SparkSession, d: str) -> DataFrame:
 
 
 def warp_nearest(spark: SparkSession, d: str) -> DataFrame:
-    return geo.warp_nearest(t.unique_blocks(spark, d), t.raster_headers(spark, d), _grids(spark, d))
+    """Channel 1 of each raster on its longitude/latitude grid, one row for each pixel."""
+    return warp.block_warp(t.raw_blocks(spark, d), t.raster_headers(spark, d), _grids(spark, d))
 
 
 def reproject(spark: SparkSession, d: str) -> DataFrame:
-    return geo.reproject(t.unique_blocks(spark, d), t.raster_headers(spark, d), _grids(spark, d))
+    return warp.reproject(t.raw_blocks(spark, d), t.raster_headers(spark, d), _grids(spark, d))
 
 
 # -- points ------------------------------------------------------------------------------------
@@ -334,8 +335,8 @@ def cog_roundtrip(spark: SparkSession, d: str) -> DataFrame:
 def geotiff_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Write each reprojected raster (channel 1) as a longitude/latitude GeoTIFF."""
     headers = t.raster_headers(spark, d)
-    grids = _grids(spark, d)
-    tiles = geo.reproject(t.unique_blocks(spark, d), headers, grids).withColumnRenamed("raster_id", "image_id")
+    grids = st.silver_grids(headers).where("res IS NOT NULL")
+    tiles = warp.reproject(t.raw_blocks(spark, d), headers, grids).withColumnRenamed("raster_id", "image_id")
     out_dir = ws.image_dir(spark, "geotiff")
     paths = ex.unique_image_names(grids).select(
         "raster_id", F.concat(F.lit(out_dir + "/"), F.col("name")).alias("path")
@@ -348,47 +349,10 @@ def geotiff_roundtrip(spark: SparkSession, d: str) -> DataFrame:
 
 # -- stage chain ---------------------------------------------------------------------------
 
-def run_stages(spark: SparkSession, d: str, upto: str = "gold", schema: str = ws.DEFAULT_SCHEMA,
-               stage_root: str | None = None) -> dict[str, DataFrame]:
-    """Run raw -> bronze -> silver -> gold, writing every table and image.
-
-    Each stage writes its images under its own folder of ``stage_root`` (by
-    default one folder for each schema, so that reruns give equal paths) and replaces its tables; later stages read
-    the stored tables, never the plans that made them.  Returns the stored
-    tables by name.
-    """
-    root = stage_root or ws.image_dir(spark, schema)
-    dirs = {s: f"{root}/{s}" for s in ("bronze", "silver", "gold")}
-    ws.use_namespace(spark, ws.DEFAULT_CATALOG, schema)
-    headers = t.raster_headers(spark, d)
-    blocks = t.unique_blocks(spark, d)
-    out: dict[str, DataFrame] = {}
-    out["raw"] = ws.overwrite_table(cat.raw_catalog(t.landing_events(spark, d)), schema, "raw")
-    bronze = ws.overwrite_table(st.bronze_rows(out["raw"], dirs["bronze"]),
-                                schema, "bronze")
-    out["bronze"] = bronze
-    to_write, rejects = st.bronze_plan(bronze, headers, blocks)
-    ws.overwrite_table(rejects, schema, "bronze_rejects")
-    bronze_images = ws.overwrite_table(st.write_bronze_images(to_write, headers, blocks), schema, "bronze_images")
-    out["bronze_images"] = bronze_images
-    if upto == "bronze":
-        return out
-    grids = ws.overwrite_table(_grids(spark, d), schema, "silver_grids")
-    silver_all = ws.overwrite_table(st.silver_rows(bronze, bronze_images, headers, dirs["silver"]),
-                                    schema, "silver_rasters")
-    warped = ws.overwrite_table(st.silver_blocks(silver_all, headers, blocks, grids), schema, "silver_blocks")
-    out["silver_images"] = ws.overwrite_table(st.write_silver_images(silver_all, warped, headers, grids),
-                                              schema, "silver_images")
-    out["silver"] = ws.overwrite_table(silver_all.select(*st.SILVER_COLUMNS), schema, "silver")
-    if upto == "silver":
-        return out
-    scenes, members, report = st.gold_plan(silver_all, grids, headers, dirs["gold"])
-    scenes = ws.overwrite_table(scenes, schema, "gold_scenes")
-    ws.overwrite_table(report, schema, "gold_rejects")
-    tiles = st.gold_tiles(scenes, members, warped)
-    out["gold_images"] = ws.overwrite_table(images.write_images(tiles, st.gold_images(scenes)), schema, "gold_images")
-    out["gold"] = ws.overwrite_table(scenes.select(*st.GOLD_COLUMNS), schema, "gold")
-    return out
+def run_stages(spark: SparkSession, d: str, upto: str = "gold", schema: str = ws.DEFAULT_SCHEMA, image_bands: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """Run the stages up to ``upto`` on the landing tables; returns the stored tables by name."""
+    raw = cat.raw_catalog(t.landing_events(spark, d))
+    return workflow.run_stages(spark, raw, t.raster_headers(spark, d), t.unique_blocks(spark, d), upto, schema=schema, image_bands=image_bands)
 
 
 def bronze_catalog(spark: SparkSession, d: str) -> DataFrame:
@@ -400,13 +364,32 @@ def silver_catalog(spark: SparkSession, d: str) -> DataFrame:
 
 
 def gold_composites(spark: SparkSession, d: str) -> DataFrame:
-    return run_stages(spark, d, "gold", schema=ws.DEFAULT_SCHEMA + "_gold")["gold"]
+    return run_stages(spark, d, "gold", schema=ws.DEFAULT_SCHEMA + "_gold", image_bands=cat.VISIBLE_BANDS)["gold"]
 
 
 def rgb_workflow(spark: SparkSession, d: str) -> DataFrame:
-    return run_stages(spark, d, "gold", schema=ws.DEFAULT_SCHEMA + "_workflow")["gold"]
+    return run_stages(spark, d, "gold", schema=ws.DEFAULT_SCHEMA + "_workflow", image_bands=cat.VISIBLE_BANDS)["gold"]
 
 
 def lineage_trace(spark: SparkSession, d: str) -> DataFrame:
-    tables = run_stages(spark, d, "gold", schema=ws.DEFAULT_SCHEMA + "_lineage")
+    tables = run_stages(spark, d, "gold", schema=ws.DEFAULT_SCHEMA + "_lineage", image_bands=cat.VISIBLE_BANDS)
     return st.lineage_trace(tables["gold"], tables["silver"], tables["bronze"])
+
+
+def image_workflow(spark: SparkSession, d: str) -> DataFrame:
+    """Run all stages on the image files of the table ``image_files``; per scene, its composite's size and sums."""
+    return workflow.image_workflow(spark, t.read_table(spark, d, "image_files"), schema=ws.DEFAULT_SCHEMA + "_images")["composites"]
+
+
+def stream_image_files(spark: SparkSession, d: str) -> DataFrame:
+    """Catalog the rows of ``image_files`` as arriving files, those that can't be decoded included."""
+    arrivals = spark.readStream.schema(arriving.ARRIVAL_SCHEMA).parquet(f"{d.rstrip('/')}/image_files.parquet*")
+    return arriving.stream_image_files(arrivals, ws.DEFAULT_SCHEMA, "arrivals", ws.run_dir(spark, "arrivals"))
+
+
+def multispectral_images(spark: SparkSession, d: str) -> DataFrame:
+    """One multi-channel image of all spectral bands for each scene; per channel, its band, size and sum."""
+    out_dir = ws.image_dir(spark, "multispectral")
+    rows, report, manifest = spectral.write_multispectral_images(
+        _rasters(spark, d), t.raw_blocks(spark, d), t.raster_headers(spark, d), _grids(spark, d), t.band_specs(spark, d), out_dir, ws.DEFAULT_SCHEMA)
+    return rows

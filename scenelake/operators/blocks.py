@@ -9,9 +9,11 @@ per-raster aggregates over pixels combine map-side.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.sources.tables import BLOCK_COLUMNS, BLOCK_KEY
@@ -69,28 +71,36 @@ def level_dims(profile_col: str = "profile", level: str = "level"):
     return w, h
 
 
-def retile(pixels: DataFrame, headers: DataFrame, size: int = 128) -> DataFrame:
-    """Cut sample rows into square blocks of ``size``, ragged at right and bottom.
+def retile(blocks: DataFrame, headers: DataFrame, size: int = 128) -> DataFrame:
+    """Cut blocks anew into square blocks of ``size``, ragged at right and bottom.
 
-    Each block gathers at most ``size * size`` samples, sorted row-major, with
-    NULL samples kept in place.
+    ``blocks`` should be free of repeats.  Each block is sliced along the new
+    edges, line by line, so lines are shuffled, not samples; NULL samples keep
+    their place.
     """
     if size <= 0:
         raise ValueError("block size must be positive")
-    keyed = pixels.withColumn("block_row", F.floor(F.col("py") / size).cast("int")).withColumn(
-        "block_col", F.floor(F.col("px") / size).cast("int")
-    )
-    grouped = keyed.groupBy("raster_id", "channel", "level", "block_row", "block_col").agg(
-        F.array_sort(F.collect_list(F.struct("py", "px", "dn"))).alias("cells")
-    )
-    dims = grouped.join(headers.select("raster_id", "profile"), "raster_id")
-    w, h = level_dims()
-    return dims.select(
+    held = with_block_size(blocks, headers)
+    top, left = (F.col(c) * F.col("profile.block_size") for c in ("block_row", "block_col"))
+    width, height = level_dims()
+    held = held.select("raster_id", "channel", "level", "block_h", "block_w", "values", top.alias("top"), left.alias("left"), width.alias("width"), height.alias("height"))
+    last = F.col("left") + F.col("block_w")
+
+    def line(row: Column, column: Column) -> Column:
+        begin = F.greatest(F.col("left"), column * size)
+        samples = F.slice("values", row * F.col("block_w") + begin - F.col("left") + 1, F.least(last, (column + 1) * size) - begin)
+        return F.struct((F.col("top") + row).alias("py"), begin.alias("px"), column.alias("block_col"), samples.alias("line"))
+
+    columns = F.sequence(F.floor(F.col("left") / size).cast("int"), F.floor((last - 1) / size).cast("int"))
+    lines = F.flatten(F.transform(F.sequence(F.lit(0), F.col("block_h") - 1), lambda row: F.transform(columns, lambda column: line(row, column))))
+    cut = held.where("block_h > 0 AND block_w > 0").select("raster_id", "channel", "level", "width", "height", F.inline(lines))
+    whole = cut.groupBy("raster_id", "channel", "level", F.floor(F.col("py") / size).cast("int").alias("block_row"), "block_col", "width", "height").agg(
+        F.array_sort(F.collect_list(F.struct("py", "px", "line"))).alias("lines"))
+    return whole.select(
         "raster_id", "channel", "level", "block_row", "block_col",
-        F.least(F.lit(size), h - F.col("block_row") * size).cast("int").alias("block_h"),
-        F.least(F.lit(size), w - F.col("block_col") * size).cast("int").alias("block_w"),
-        F.transform("cells", lambda c: c["dn"]).alias("values"),
-    )
+        F.least(F.lit(size), F.col("height") - F.col("block_row") * size).cast("int").alias("block_h"),
+        F.least(F.lit(size), F.col("width") - F.col("block_col") * size).cast("int").alias("block_w"),
+        F.flatten(F.transform("lines", lambda x: x["line"])).alias("values"))
 
 
 def block_validation(raw_blocks: DataFrame, headers: DataFrame) -> DataFrame:
@@ -146,39 +156,6 @@ def block_validation(raw_blocks: DataFrame, headers: DataFrame) -> DataFrame:
     return agg.select(*BLOCK_KEY, problems.alias("problems")).where(F.size("problems") > 0)
 
 
-def _missing_block_fill(blocks: DataFrame, headers: DataFrame) -> DataFrame:
-    """NULL sample rows for the in-grid cells of blocks that were never decoded.
-
-    The expected block grid is enumerated per raster channel present (one row
-    per block, cheap), anti-joined with the decoded block keys, and only the
-    missing blocks are exploded into cells.
-    """
-    chans = blocks.where(F.col("level") == 0).select("raster_id", "channel").distinct()
-    grid = chans.join(headers.select("raster_id", "profile"), "raster_id")
-    bsz = F.col("profile.block_size")
-    nbr = F.ceil(F.col("profile.height") / bsz).cast("int")
-    nbc = F.ceil(F.col("profile.width") / bsz).cast("int")
-    expected = grid.select(
-        "raster_id", "channel", "profile",
-        F.explode(F.sequence(F.lit(0), nbr - 1)).alias("block_row"),
-    ).select("*", F.explode(F.sequence(F.lit(0), nbc - 1)).alias("block_col"))
-    have = blocks.where(F.col("level") == 0).select("raster_id", "channel", "block_row", "block_col")
-    missing = expected.join(have, ["raster_id", "channel", "block_row", "block_col"], "left_anti")
-    h = F.least(bsz, F.col("profile.height") - F.col("block_row") * bsz)
-    w = F.least(bsz, F.col("profile.width") - F.col("block_col") * bsz)
-    cells = missing.select(
-        "raster_id", "channel",
-        (F.col("block_row") * bsz).alias("r0"), (F.col("block_col") * bsz).alias("c0"),
-        F.explode(F.sequence(F.lit(0), h * w - 1)).alias("k"), w.alias("w"),
-    )
-    return cells.select(
-        "raster_id", "channel", F.lit(0).alias("level"),
-        (F.col("r0") + (F.col("k") / F.col("w")).cast("int")).alias("py"),
-        (F.col("c0") + F.pmod(F.col("k"), F.col("w"))).alias("px"),
-        F.lit(None).cast("int").alias("dn"),
-    )
-
-
 def overview_levels_needed(headers: DataFrame) -> DataFrame:
     """Per raster, how many overview levels its pyramid has."""
     # Level L exists while level L-1 still exceeds one block in a dimension.
@@ -188,54 +165,70 @@ def overview_levels_needed(headers: DataFrame) -> DataFrame:
     return headers.select("raster_id", levels.cast("int").alias("levels"))
 
 
-def overviews(blocks: DataFrame, headers: DataFrame, max_level: int | None = None,
-              tile_size: int | None = None) -> DataFrame:
+def _halved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one block of half the resolution from up to four neighbours."""
+    keys = ["raster_id", "channel", "level", "block_row", "block_col", "width", "height", "nodata", "size"]
+    for batch in batches:
+        rows = batch.select(keys).to_pylist()
+        shapes, values, missing = [], [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=bool)]
+        for row, parts in zip(rows, batch.column("parts"), strict=True):
+            size, own = row["size"], parts.values
+            h, w = (min(size, row[n] - row[b] * size) for n, b in (("height", "block_row"), ("width", "block_col")))
+            total, count = np.zeros((2 * size, 2 * size), dtype=np.int64), np.zeros((2 * size, 2 * size), dtype=np.int64)
+            for k, (r, c, ph, pw) in enumerate(zip(*(own.field(n).to_pylist() for n in ("block_row", "block_col", "block_h", "block_w")), strict=True)):
+                samples = own.field("values")[k].values
+                if len(samples) != ph * pw:
+                    continue  # as if the block were missing
+                data, valid = (np.array(x).reshape(ph, pw)[:size, :size] for x in (samples.fill_null(0), samples.is_valid()))
+                ph, pw = data.shape
+                if row["nodata"] is not None:
+                    valid = valid & (data != row["nodata"])
+                at = np.s_[r % 2 * size:r % 2 * size + ph, c % 2 * size:c % 2 * size + pw]
+                total[at], count[at] = np.where(valid, data, 0), valid
+            total, count = (x.reshape(size, 2, size, 2).sum(axis=(1, 3))[:h, :w].ravel() for x in (total, count))
+            mean = np.floor(total / np.maximum(count, 1) + 0.5)
+            values.append(np.where(count > 0, mean, row["nodata"] or 0).astype(np.int32))
+            missing.append((count == 0) & (row["nodata"] is None))
+            shapes.append((h, w))
+        bounds = pa.array(np.cumsum([len(v) for v in values]), pa.int32())
+        h, w = np.array(shapes, dtype=np.int32).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in keys), pa.array(h), pa.array(w), pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(values), mask=np.concatenate(missing)))],
+            [*keys, "block_h", "block_w", "values"])
+
+
+def pyramid(blocks: DataFrame, headers: DataFrame, max_level: int | None = None) -> DataFrame:
+    """Blocks of every overview level, each half the resolution of the one before.
+
+    A block of the next level covers four whole blocks, so blocks meet and are
+    halved as arrays; no sample is shuffled alone.  Repeated blocks count once;
+    blocks off the raster's grid, or without a sample for each pixel, don't count.
+    """
+    limit = overview_levels_needed(headers).agg(F.max("levels")).first()[0] or 0
+    size = F.col("profile.block_size")
+    current = blocks.where("level = 0").join(headers.select("raster_id", "profile"), "raster_id").select(
+        *BLOCK_COLUMNS, F.col("profile.width").alias("width"), F.col("profile.height").alias("height"), F.col("profile.nodata").alias("nodata"), size.alias("size"))
+    current = current.where("block_row >= 0 AND block_col >= 0 AND block_row * size < height AND block_col * size < width")
+    out = blocks.select(*BLOCK_COLUMNS).where("false")
+    for level in range(1, (limit if max_level is None else min(limit, max_level)) + 1):
+        half = lambda c: F.ceil(F.col(c) / 2).cast("int").alias(c)
+        up = lambda c: F.floor(F.col(c) / 2).cast("int").alias(c)
+        above = current.where("width > size OR height > size").select(
+            "raster_id", "channel", F.lit(level).alias("level"), up("block_row"), up("block_col"), half("width"), half("height"), "nodata", "size",
+            F.struct("block_row", "block_col", "block_h", "block_w", "values").alias("part"))
+        keys = [c for c in above.columns if c != "part"]
+        kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in above.select(keys).schema)
+        current = above.groupBy(*keys).agg(F.collect_list("part").alias("parts")).mapInArrow(_halved, f"{kinds}, block_h int, block_w int, values array<int>")
+        out = out.unionByName(current.select(*BLOCK_COLUMNS))
+    return out
+
+
+def overviews(blocks: DataFrame, headers: DataFrame, max_level: int | None = None) -> DataFrame:
     """Overview pyramid cells of every level >= 1, as sample rows.
 
     Each level halves the previous one (ceil), averaging the covered samples
     that are neither NULL nor the nodata value and rounding half up; a cell
     with none left holds the nodata value (NULL without one).  Levels are
-    added while the previous level is wider or taller than one block
-    (``tile_size`` overrides the profile's block size).  Each level is one
-    aggregation over the previous, a quarter of its size.
+    added while the previous level is wider or taller than one block.
     """
-    prof = headers.select("raster_id", "profile")
-    if tile_size is not None:
-        prof = prof.withColumn("profile", F.col("profile").withField("block_size", F.lit(int(tile_size))))
-    limit = overview_levels_needed(prof).agg(F.max("levels")).first()[0] or 0
-    if max_level is not None:
-        limit = min(limit, max_level)
-    level0 = pixel_view(blocks.where(F.col("level") == 0), headers).unionByName(
-        _missing_block_fill(blocks, headers)
-    )
-    cur = level0.join(prof, "raster_id").select(
-        "raster_id", "channel", "level", "py", "px", "dn",
-        F.col("profile.nodata").alias("nodata"),
-        F.col("profile.block_size").alias("bsize"),
-        F.col("profile.width").alias("w"), F.col("profile.height").alias("h"),
-    ).where((F.col("py") < F.col("h")) & (F.col("px") < F.col("w")) & (F.col("py") >= 0) & (F.col("px") >= 0))
-    out = None
-    for lvl in range(1, limit + 1):
-        parent_w = F.ceil(F.col("w") / 2).cast("int")
-        parent_h = F.ceil(F.col("h") / 2).cast("int")
-        valid = F.col("dn").isNotNull() & (F.col("nodata").isNull() | (F.col("dn").cast("double") != F.col("nodata")))
-        nxt = (
-            cur.where((F.col("w") > F.col("bsize")) | (F.col("h") > F.col("bsize")))
-            .groupBy(
-                "raster_id", "channel",
-                F.floor(F.col("py") / 2).cast("int").alias("py"),
-                F.floor(F.col("px") / 2).cast("int").alias("px"),
-                "nodata", "bsize", parent_w.alias("w"), parent_h.alias("h"),
-            )
-            .agg(F.avg(F.when(valid, F.col("dn"))).alias("m"))
-        )
-        dn = F.when(F.col("m").isNotNull(), F.floor(F.col("m") + 0.5)).otherwise(F.col("nodata"))
-        cur = nxt.select(
-            "raster_id", "channel", F.lit(lvl).alias("level"), "py", "px",
-            dn.cast("int").alias("dn"), "nodata", "bsize", "w", "h",
-        )
-        part = cur.select(*PIXEL_KEY, "dn")
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return level0.select(*PIXEL_KEY, "dn").limit(0)
-    return out
+    return pixel_view(pyramid(blocks, headers, max_level), headers)

@@ -1,22 +1,11 @@
-"""Georeferencing and reprojection of block tables.
-
-Reprojection is expressed as relational work: output pixels are generated
-from each raster's target grid, mapped back to the source grid with column
-arithmetic (never source to output, which would leave holes), and looked up
-with an equi-join against the source blocks on the block key.  Pixels that
-fall outside the source keep a clamped block key and stay unmatched, so fill
-values never pile up on one NULL join key.
-"""
+"""Georeferencing: extents of rasters, and the grids they are reprojected onto."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions import projection as proj
-from scenelake.operators.blocks import channel_select
 
 EDGE_POINTS = 21  # points per raster edge, ends included
 
@@ -176,122 +165,3 @@ def target_grid(headers: DataFrame, rejects: DataFrame | None = None) -> DataFra
         F.floor((F.col("east") - F.col("west")) / F.col("res") + 0.5).cast("int").alias("out_width"),
         F.floor((F.col("north") - F.col("south")) / F.col("res") + 0.5).cast("int").alias("out_height"),
     ).where(F.col("res") > 0)
-
-
-def _output_blocks(grids: DataFrame, block: str = "B") -> DataFrame:
-    """One row per output block of each target grid, spread over partitions.
-
-    Output blocks are tiny rows; repartitioning them before their pixels are
-    generated spreads a large raster's pixels over many tasks instead of one.
-    """
-    nbr = F.ceil(F.col("out_height") / F.col(block)).cast("int")
-    nbc = F.ceil(F.col("out_width") / F.col(block)).cast("int")
-    rows = grids.select("*", F.explode(F.sequence(F.lit(0), nbr - 1)).alias("block_row"))
-    rows = rows.select("*", F.explode(F.sequence(F.lit(0), nbc - 1)).alias("block_col"))
-    return rows.repartition("raster_id", "block_row", "block_col")
-
-
-def warp_pixels(blocks: DataFrame, headers: DataFrame, grids: DataFrame) -> DataFrame:
-    """Nearest-neighbour warp of every block channel onto each raster's grid.
-
-    ``blocks`` are unique source blocks (level 0) of the channels to warp;
-    ``grids`` is ``target_grid``.  Returns ``raster_id, channel, py, px, dn``
-    plus the output block key under the source block size.
-    """
-    src = blocks.where(F.col("level") == 0)
-    chans = src.select("raster_id", "channel").distinct()
-    g = grids.join(headers.select("raster_id", "profile"), "raster_id").withColumn(
-        "B", F.col("profile.block_size")
-    )
-    g = g.join(chans, "raster_id")
-    ob = _output_blocks(g)
-    bh = F.least(F.col("B"), F.col("out_height") - F.col("block_row") * F.col("B"))
-    bw = F.least(F.col("B"), F.col("out_width") - F.col("block_col") * F.col("B"))
-    px_rows = ob.select(
-        "raster_id", "channel", "profile", "B", "west", "north", "res", "block_row", "block_col",
-        bw.alias("ow"), F.explode(F.sequence(F.lit(0), bh * bw - 1)).alias("k"),
-    )
-    px_rows = px_rows.select(
-        "*",
-        (F.col("block_row") * F.col("B") + (F.col("k") / F.col("ow")).cast("int")).alias("py"),
-        (F.col("block_col") * F.col("B") + F.pmod(F.col("k"), F.col("ow"))).alias("px"),
-    )
-    px_rows = px_rows.select(
-        "*",
-        (F.col("west") + (F.col("px") + 0.5) * F.col("res")).alias("lon"),
-        (F.col("north") - (F.col("py") + 0.5) * F.col("res")).alias("lat"),
-        proj.utm_zone(F.col("profile.epsg")).alias("zone"),
-        proj.utm_south(F.col("profile.epsg")).alias("south"),
-    )
-    px_rows = proj.lonlat_to_tm(px_rows, "lon", "lat", "zone", "south", "sx", "sy")
-    scol = F.floor((F.col("sx") - F.col("profile.x0")) / F.col("profile.dx")).cast("long")
-    srow = F.floor((F.col("sy") - F.col("profile.y0")) / F.col("profile.dy")).cast("long")
-    px_rows = px_rows.select(
-        "raster_id", "channel", "py", "px", "block_row", "block_col", "B",
-        scol.alias("scol"), srow.alias("srow"),
-        F.col("profile.width").alias("sw"), F.col("profile.height").alias("sh"),
-        F.coalesce(F.col("profile.nodata"), F.lit(0.0)).cast("int").alias("fill"),
-    )
-    inside = (
-        F.col("scol").isNotNull() & F.col("srow").isNotNull()
-        & (F.col("scol") >= 0) & (F.col("srow") >= 0)
-        & (F.col("scol") < F.col("sw")) & (F.col("srow") < F.col("sh"))
-    )
-    keep = ["raster_id", "channel", "py", "px", "block_row", "block_col"]
-    # Every output pixel takes one pass: pixels outside the source keep a
-    # clamped (real) block key, so they hash with their own raster instead of
-    # piling up on one NULL key, and the join condition's ``inside`` flag
-    # leaves them unmatched, to be filled below.
-    srow_c = F.least(F.greatest(F.col("srow"), F.lit(0)), F.col("sh") - 1)
-    scol_c = F.least(F.greatest(F.col("scol"), F.lit(0)), F.col("sw") - 1)
-    probe = px_rows.select(
-        *keep, "fill", F.coalesce(inside, F.lit(False)).alias("inside"),
-        (F.coalesce(srow_c, F.lit(0)) / F.col("B")).cast("int").alias("sbr"),
-        (F.coalesce(scol_c, F.lit(0)) / F.col("B")).cast("int").alias("sbc"),
-        (F.col("srow") % F.col("B")).cast("int").alias("si"),
-        (F.col("scol") % F.col("B")).cast("int").alias("sj"),
-    )
-    sb = src.select(
-        F.col("raster_id").alias("s_raster_id"), F.col("channel").alias("s_channel"),
-        F.col("block_row").alias("sbr_"), F.col("block_col").alias("sbc_"),
-        F.col("block_w").alias("sbw"), "values",
-    )
-    cond = (
-        (probe["raster_id"] == sb["s_raster_id"]) & (probe["channel"] == sb["s_channel"])
-        & (probe["sbr"] == sb["sbr_"]) & (probe["sbc"] == sb["sbc_"]) & probe["inside"]
-    )
-    looked = probe.join(sb, cond, "left")
-    idx = F.col("si") * F.col("sbw") + F.col("sj")
-    found = F.when(F.col("sj") < F.col("sbw"), F.get(F.col("values"), idx))
-    dn = F.when(F.col("inside"), found).otherwise(F.col("fill"))
-    return looked.select(*keep, dn.alias("dn"))
-
-
-def warp_nearest(blocks: DataFrame, headers: DataFrame, grids: DataFrame) -> DataFrame:
-    """Channel 1 of each raster resampled onto its longitude/latitude grid."""
-    src = channel_select(blocks, (1,)).where(F.col("level") == 0)
-    return warp_pixels(src, headers, grids).select("raster_id", "py", "px", "dn")
-
-
-def reproject(blocks: DataFrame, headers: DataFrame, grids: DataFrame,
-              channels: Iterable[int] = (1,), target_epsg: int = 4326) -> DataFrame:
-    """Reproject rasters to longitude/latitude as block tables.
-
-    Output blocks use the source raster's block size; blocks that hold only
-    fill still appear.  Pixels were generated per output block, so gathering
-    them back is keyed by that block.
-    """
-    if target_epsg != 4326:
-        raise ValueError("only EPSG:4326 is defined as a reprojection target")
-    src = channel_select(blocks, channels).where(F.col("level") == 0)
-    pix = warp_pixels(src, headers, grids)
-    grouped = pix.groupBy("raster_id", "channel", "block_row", "block_col").agg(
-        F.array_sort(F.collect_list(F.struct("py", "px", "dn"))).alias("cells"),
-        (F.max("py") - F.min("py") + 1).alias("block_h"),
-        (F.max("px") - F.min("px") + 1).alias("block_w"),
-    )
-    return grouped.select(
-        "raster_id", "channel", F.lit(0).alias("level"), "block_row", "block_col",
-        F.col("block_h").cast("int").alias("block_h"), F.col("block_w").cast("int").alias("block_w"),
-        F.transform("cells", lambda c: c["dn"]).alias("values"),
-    )

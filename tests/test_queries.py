@@ -43,8 +43,7 @@ def test_pixel_view_round_trips_through_retile(spark, tables):
     headers = t.raster_headers(spark, tables)
     blocks = t.unique_blocks(spark, tables).join(headers, "raster_id", "left_semi")
     from scenelake.operators import blocks as blk
-    again = blk.retile(blk.pixel_view(blocks, headers), headers.withColumn(
-        "profile", F.col("profile")), 16)
+    again = blk.retile(blocks, headers, 16)
     same_size = headers.where(F.col("profile.block_size") == 16).select("raster_id")
     expected = blocks.join(same_size, "raster_id", "left_semi")
     got = again.join(same_size, "raster_id", "left_semi").select(*expected.columns)
