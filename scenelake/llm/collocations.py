@@ -29,8 +29,9 @@ _ENDS_PIECE[[0x20, 0x09]] = False
 #: Bits of the table that tells frequent phrases from others.  It bounds the table, not the phrases:
 #: a rare phrase whose bit is set by another one is extended in vain, and the exact counts drop it.
 FILTER_BITS = 1 << 26
-#: Groups that a task counts in memory before it passes their counts on.
-_GROUPS = 1 << 22
+#: Words and phrase occurrences that a task counts in memory before it passes their counts on.
+_WORDS, _OCCURRENCES = 1 << 20, 3 << 20
+_BATCH = 1 << 16
 
 
 def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,22 +39,45 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0x9E3779B97F4A7C15) + mix(right)) | np.uint64(1)
 
 
-def _counted(tables: Iterator[pa.Table], keys: list[str], firsts: list[str]) -> Iterator[pa.RecordBatch]:
-    """Sum ``n`` by ``keys`` within a task, a bounded number of rows at a time."""
+def _counted(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Sum ``n`` by word within a task, a bounded number of rows at a time."""
     held: list[pa.Table] = []
 
     def total() -> pa.Table:
-        summed = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("n", "sum"), *((c, "first") for c in firsts)])
-        return summed.rename_columns([c.removesuffix("_sum").removesuffix("_first") for c in summed.column_names]).select([*keys, *firsts, "n"])
+        summed = pa.concat_tables(held).group_by("id", use_threads=False).aggregate([("n", "sum"), ("lang", "first"), ("word", "first")])
+        return summed.select(["id", "lang_first", "word_first", "n_sum"]).rename_columns(["id", "lang", "word", "n"])
 
     for table in tables:
         held.append(table)
-        if sum(map(len, held)) >= _GROUPS:
+        if sum(map(len, held)) >= _WORDS:
             held = [total()]
-            if len(held[0]) >= _GROUPS // 2:
-                yield from held.pop().to_batches()
+            if len(held[0]) >= _WORDS // 2:
+                yield from held.pop().to_batches(_BATCH)
     if held:
-        yield from total().to_batches()
+        yield from total().to_batches(_BATCH)
+
+
+def _counted_pairs(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Count equal pairs of phrases within a task, a bounded number of occurrences at a time."""
+    heads: list[np.ndarray] = []
+    tails: list[np.ndarray] = []
+
+    def counts() -> Iterator[pa.RecordBatch]:
+        head, tail = np.concatenate(heads), np.concatenate(tails)
+        heads.clear()
+        tails.clear()
+        _, at, n = np.unique(_pair(head, tail), return_index=True, return_counts=True)
+        for i in range(0, len(at), _BATCH):
+            part = at[i:i + _BATCH]
+            yield pa.RecordBatch.from_arrays([pa.array(head[part].view(np.int64)), pa.array(tail[part].view(np.int64)), pa.array(n[i:i + _BATCH])], ["head", "tail", "n"])
+
+    for head, tail in pairs:
+        heads.append(head)
+        tails.append(tail)
+        if sum(map(len, heads)) >= _OCCURRENCES:
+            yield from counts()
+    if heads:
+        yield from counts()
 
 
 def _lang_keys(langs: pa.Array) -> np.ndarray:
@@ -86,7 +110,7 @@ def _word_counts(source: DataFrame) -> DataFrame:
                 texts = [raw[x:y] for x, y in zip(found.starts[at].tolist(), found.ends[at].tolist(), strict=True)]
                 yield pa.table({"id": unique.view(np.int64), "lang": batch.column("lang").take(pa.array(doc[at])).cast(pa.string()), "word": pa.array(texts, pa.binary()).cast(pa.string()), "n": n})
 
-    counts = source.mapInArrow(lambda batches: _counted(tables(batches), ["id"], ["lang", "word"]), "id long, lang string, word string, n long")
+    counts = source.mapInArrow(lambda batches: _counted(tables(batches)), "id long, lang string, word string, n long")
     return counts.groupBy("id").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n"))
 
 
@@ -125,15 +149,15 @@ def _occurrences(source: DataFrame, frequent: FrequentFilter) -> DataFrame:
 def _extended(occurrences: DataFrame, filters: list[FrequentFilter]) -> DataFrame:
     """Count phrases one word longer than those of the last filter, by their first and last part."""
 
-    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             at = np.array(batch.column(0).flatten()).view(np.uint64)
             for frequent in filters:
                 at = np.where((at[:-1] != 0) & (at[1:] != 0), frequent.keep(_pair(at[:-1], at[1:])), np.uint64(0))
             both = np.flatnonzero((at[:-1] != 0) & (at[1:] != 0))
-            yield pa.table({"head": at[both].view(np.int64), "tail": at[both + 1].view(np.int64), "n": np.ones(len(both), dtype=np.int64)})
+            yield at[both], at[both + 1]
 
-    counts = occurrences.mapInArrow(lambda batches: _counted(tables(batches), ["head", "tail"], []), "head long, tail long, n long")
+    counts = occurrences.mapInArrow(lambda batches: _counted_pairs(pairs(batches)), "head long, tail long, n long")
     return counts.groupBy("head", "tail").agg(F.sum("n").alias("n"))
 
 
