@@ -30,8 +30,9 @@ _ENDS_PIECE[[0x20, 0x09]] = False
 #: a rare phrase whose bit is set by another one is extended in vain, and the exact counts drop it.
 FILTER_BITS = 1 << 26
 #: Words and phrase occurrences that a task counts in memory before it passes their counts on.
-_WORDS, _OCCURRENCES = 1 << 20, 3 << 20
+_WORDS, _OCCURRENCES = 1 << 19, 1 << 20
 _BATCH = 1 << 16
+_DOCUMENTS = 256  # whose phrases are in memory at once
 
 
 def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -150,8 +151,8 @@ def _extended(occurrences: DataFrame, filters: list[FrequentFilter]) -> DataFram
     """Count phrases one word longer than those of the last filter, by their first and last part."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            at = np.array(batch.column(0).flatten()).view(np.uint64)
+        for words in (batch.column(0)[i:i + _DOCUMENTS] for batch in batches for i in range(0, batch.num_rows, _DOCUMENTS)):
+            at = np.array(words.flatten()).view(np.uint64)
             for frequent in filters:
                 at = np.where((at[:-1] != 0) & (at[1:] != 0), frequent.keep(_pair(at[:-1], at[1:])), np.uint64(0))
             both = np.flatnonzero((at[:-1] != 0) & (at[1:] != 0))
