@@ -30,7 +30,7 @@ _ENDS_PIECE[[0x20, 0x09]] = False
 #: a rare phrase whose bit is set by another one is extended in vain, and the exact counts drop it.
 FILTER_BITS = 1 << 26
 #: Words and phrase occurrences that a task counts in memory before it passes their counts on.
-_WORDS, _OCCURRENCES = 1 << 19, 1 << 20
+_WORDS, _OCCURRENCES = 1 << 18, 1 << 18
 _BATCH = 1 << 16
 _DOCUMENTS = 256  # whose phrases are in memory at once
 
@@ -56,6 +56,8 @@ def _counted(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
                 yield from held.pop().to_batches(_BATCH)
     if held:
         yield from total().to_batches(_BATCH)
+    held.clear()
+    pa.default_memory_pool().release_unused()  # the process lives on and serves later tasks
 
 
 def _counted_pairs(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
