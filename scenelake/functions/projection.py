@@ -293,3 +293,13 @@ def grid_coordinates(lon: np.ndarray, lat: np.ndarray, epsg: int) -> tuple[np.nd
     eta = etap + (alpha * np.cos(order * xip) * np.sinh(order * etap)).sum(axis=0)
     north = SOUTH_FALSE_NORTHING if epsg >= 32701 else 0.0
     return np.where(defined, FALSE_EASTING + _KA * eta, np.nan), np.where(defined, north + _KA * xi, np.nan)
+
+
+def geographic_coordinates(x: np.ndarray, y: np.ndarray, epsg: int) -> tuple[np.ndarray, np.ndarray]:
+    """``tm_to_lonlat`` for whole arrays, longitudes not wrapped: an outline across 180 degrees stays in one piece."""
+    xi, eta = (y - (SOUTH_FALSE_NORTHING if epsg >= 32701 else 0.0)) / _KA, (x - FALSE_EASTING) / _KA
+    xip = xi - sum(b * np.sin(2 * j * xi) * np.cosh(2 * j * eta) for j, b in enumerate(BETA, start=1))
+    etap = eta - sum(b * np.cos(2 * j * xi) * np.sinh(2 * j * eta) for j, b in enumerate(BETA, start=1))
+    chi = np.arctan2(np.sin(xip), np.hypot(np.sinh(etap), np.cos(xip)))
+    phi = chi + sum(c * np.sin(2 * j * chi) for j, c in enumerate(LATITUDE_SERIES, start=1))
+    return epsg % 100 * 6 - 183 + np.degrees(np.arctan2(np.sinh(etap), np.cos(xip))), np.degrees(phi)

@@ -18,6 +18,7 @@ from scenelake.operators import catalog as cat
 from scenelake.operators import composite as comp
 from scenelake.operators import export as ex
 from scenelake.operators import geometry as geo
+from scenelake.operators import mosaic
 from scenelake.operators import points as pts
 from scenelake.operators import rasters as ras
 from scenelake.operators import series
@@ -310,6 +311,11 @@ def vegetation_monthly(spark: SparkSession, d: str) -> DataFrame:
     return series.vegetation_monthly(t.unique_blocks(spark, d).where("channel = 1 AND level = 0"), _rasters(spark, d))
 
 
+def clear_mosaic(spark: SparkSession, d: str) -> DataFrame:
+    """A cloud-free true-colour map of the world: each cell's newest clear pixel."""
+    return mosaic.clear_mosaic(_rasters(spark, d), t.unique_blocks(spark, d).where("channel = 1 AND level = 0"))
+
+
 # -- image files ---------------------------------------------------------------------------
 
 def _rasters_with_blocks(spark: SparkSession, d: str) -> DataFrame:
