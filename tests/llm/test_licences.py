@@ -42,3 +42,15 @@ def test_statements_inside_longer_text(make_docs):
         1: ["MIT"], 2: ["MIT"], 3: ["MIT"], 4: ["Apache-2.0", "CC-BY-SA-4.0"], 5: [], 6: ["MIT", "MIT"]}
     assert got[3][0].passage == "Released under the MIT License" and got[3][0].percent == 100
     assert word_pairs(got[1][0].passage) == word_pairs(grant)
+
+
+def test_related_licences_keep_their_names(make_docs):
+    notice = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    work = "This work is licensed under a Creative Commons {} License."
+    texts = {
+        "AGPL-3.0-or-later": notice.format("program", "Affero ", "3"), "LGPL-3.0-or-later": notice.format("library", "Lesser ", "3"),
+        "LGPL-2.1-or-later": notice.format("library", "Lesser ", "2.1"), "GPL-3.0-or-later": notice.format("program", "", "3"), "GPL-2.0-or-later": notice.format("program", "", "2"),
+        "CC-BY-3.0": work.format("Attribution 3.0 Unported"), "CC-BY-4.0": work.format("Attribution 4.0 International"), "CC-BY-SA-3.0": work.format("Attribution-ShareAlike 3.0 Unported"),
+    }
+    got = {r.doc_id: {m.licence for m in r.licences} for r in scan_licences(make_docs(list(enumerate(texts.values())))).collect()}
+    assert got == {i: {name} for i, name in enumerate(texts)}
