@@ -22,6 +22,12 @@ def steps(spark, data_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+@pytest.mark.parametrize("job", [jobs.pixel_coordinates])
+def test_samples_are_not_sorted(steps, job):
+    sorted_rows = steps(job, "Sort")
+    assert sorted_rows and not any("dn" in columns for columns in sorted_rows)
+
+
 def test_point_samples_are_not_shuffled(steps):
     dealt = steps(jobs.point_sample, "Exchange")
     assert dealt and not any({"point_id", "raster_id"} <= columns for columns in dealt)
