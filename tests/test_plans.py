@@ -22,7 +22,7 @@ def steps(spark, data_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-@pytest.mark.parametrize("job", [jobs.band_statistics, jobs.pixel_coordinates, jobs.band_percentiles, jobs.band_histogram, jobs.rgb_stretch])
+@pytest.mark.parametrize("job", [jobs.band_statistics, jobs.pixel_coordinates, jobs.band_percentiles, jobs.band_histogram, jobs.rgb_stretch, jobs.rgb_quicklook])
 def test_samples_are_not_sorted(steps, job):
     sorted_rows = steps(job, "Sort")
     assert sorted_rows and not any("dn" in columns for columns in sorted_rows)
