@@ -4,10 +4,12 @@ import datetime as dt
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from rasters import PROFILE, cut, stretched
 
 from scenelake.functions import projection as proj
+from scenelake.operators import mosaic
 from scenelake.operators.mosaic import clear_mosaic
 from scenelake.operators.series import HIDDEN_CLASSES
 
@@ -63,3 +65,11 @@ def test_each_cell_shows_its_newest_clear_pixel(spark):
     assert len(got) == len({r[:2] for r in got}) and {tuple(r[:2]): tuple(r[2:]) for r in got} == want
     assert {r.tile for r in got} == {"T60VXM", "T01VCG"} and min(r.cell_col for r in got) < 100 and max(r.cell_col for r in got) > 719900
     assert clear_mosaic(rasters.where(F.lit(False)), spark.createDataFrame([], BLOCKS)).count() == 0
+
+
+def test_a_square_takes_its_scenes_batch_by_batch():
+    piece = lambda day, *cells: {"square_row": 0, "square_col": 0, "tile": "T60VXM", "timestamp": dt.datetime(2023, 1, day), "resolution": "60m",
+                                 "cells": [{"at": at, "r": day, "g": day, "b": day} for at in cells]}
+    batches = [pa.RecordBatch.from_pylist([piece(*p)], mosaic._PIECES) for p in ((2, 0, 1), (3, 1, 2), (1, 0, 3))]
+    rows = pa.Table.from_batches(mosaic._newest(iter(batches))).to_pylist()
+    assert {cell["at"]: cell["r"] for row in rows for cell in row["cells"]} == {0: 2, 1: 3, 2: 3, 3: 1}
