@@ -3,31 +3,46 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
+from rasters import BLOCKS, cut, make_headers
 
-from scenelake import jobs
+from scenelake.operators import composite, geometry, stats
+from scenelake.operators.blocks import pixel_view
+from scenelake.operators.points import point_sample
 
 
 @pytest.fixture
-def steps(spark, data_dir):
-    """Input columns of each step of a kind in a job's plan, without broadcasts."""
+def tables(spark):
+    """Rasters with names, and their blocks; without broadcasts, as if they were many."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    profile = (32631, 6, 6, 1, "uint16", 0.0, 600000.0, 5000000.0, 60.0, -60.0, 4)
+    rasters = make_headers(spark, {band: profile for band in ("B02", "B03", "B04")}).select(
+        "raster_id", "profile", F.lit("T31UEQ").alias("tile"), F.lit("2023-01-01").cast("timestamp_ntz").alias("timestamp"), F.col("raster_id").alias("band"), F.lit("60m").alias("resolution"))
+    blocks = spark.createDataFrame([row for band in ("B02", "B03", "B04") for row in cut(band, [[7] * 6] * 6, 4)], BLOCKS)
+    yield rasters, blocks
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
-    def inputs(job, kind):
-        plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().explainString(
-            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-        return [set(re.findall(r"(\w+)#\d+", columns)) for columns in re.findall(rf"\(\d+\) {kind}\b.*\nInput \[\d+\]: \[(.*)\]", plan)]
 
-    yield inputs
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+def _inputs(df, kind):
+    """Input columns of each step of a kind in a plan."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in re.findall(rf"\(\d+\) {kind}\b.*\nInput \[\d+\]: \[(.*)\]", plan)]
 
 
-@pytest.mark.parametrize("job", [jobs.band_statistics, jobs.pixel_coordinates, jobs.band_percentiles, jobs.band_histogram, jobs.rgb_stretch, jobs.rgb_quicklook])
-def test_samples_are_not_sorted(steps, job):
-    sorted_rows = steps(job, "Sort")
+@pytest.mark.parametrize("made", [
+    lambda rasters, blocks: stats.band_statistics(blocks, rasters), lambda rasters, blocks: geometry.pixel_coordinates(pixel_view(blocks, rasters, ["profile"])),
+    stats.band_percentiles, stats.band_histogram, stats.rgb_stretch, lambda rasters, blocks: composite.rgb_quicklook(rasters, blocks, rasters),
+])
+def test_samples_are_not_sorted(tables, made):
+    sorted_rows = _inputs(made(*tables), "Sort")
     assert sorted_rows and not any("dn" in columns for columns in sorted_rows)
 
 
-def test_point_samples_are_not_shuffled(steps):
-    dealt = steps(jobs.point_sample, "Exchange")
+def test_point_samples_are_not_shuffled(spark, tables):
+    rasters, blocks = tables
+    points = spark.createDataFrame([(1, 32631, 600090.0, 4999910.0)], "point_id long, src_epsg int, x double, y double")
+    samples = point_sample(points, rasters.select("raster_id", "profile"), blocks)
+    dealt = _inputs(samples, "Exchange")
     assert dealt and not any({"point_id", "raster_id"} <= columns for columns in dealt)
+    assert sorted(tuple(r) for r in samples.collect()) == [(1, band, 1, 1, 7) for band in ("B02", "B03", "B04")]
