@@ -1,6 +1,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from scenelake.llm import personal_data
 from scenelake.llm.personal_data import find_personal_data
 
 PLAIN = {
@@ -40,6 +43,25 @@ def test_trees_find_keys_and_leave_prose(make_docs):
     assert sum(len(s) == 1 and len(s[0]) == 40 for s in spans.values()) > 290
 
 
+def test_trees_and_threshold_take_all_candidates(spark, monkeypatch):
+    counts = []
+    keep = personal_data.stored
+
+    def stored(df, name):
+        table = keep(df, name)
+        if name == "candidate_counts":
+            counts.append(table.agg(F.sum("weight")).first()[0])
+        return table
+
+    monkeypatch.setattr(personal_data, "stored", stored)
+    # secrets and words made up for the test
+    letters = F.translate(F.sha2(F.col("id").cast("string"), 256), "0123456789", "ghijklmnop")
+    text = F.when(F.col("id") % 2 == 0, F.format_string('token = "k1%s"', letters)).otherwise(F.format_string("box-number%dx", "id"))
+    found = find_personal_data(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert counts == [30_000]
+    assert found.where("size(selected) = 1").agg(F.count("*"), F.max(F.col("id") % 2)).first()[:] == (15_000, 0)
+
+
 def test_nothing_to_learn_from(make_docs):
     assert find_personal_data(make_docs([])).count() == 0
     assert [(r.checked, r.selected) for r in find_personal_data(make_docs([(1, None), (None, "")])).collect()] == [([], []), ([], [])]
