@@ -1,11 +1,13 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from rasters import BLOCKS, cut, make_headers, warped_pixels
 
 from scenelake import jobs
 from scenelake.operators import blocks as blk
+from scenelake.operators import warp
 from scenelake.operators.geometry import target_grid
 from scenelake.operators.warp import block_warp, reproject
 from scenelake.sources import tables as t
@@ -58,3 +60,16 @@ def test_retile_and_overviews_equal_plain_loops(spark, size):
         samples = lines
         want += [("r", 1, level, y, x, dn) for y, line in enumerate(samples) for x, dn in enumerate(line)]
     assert rows(blk.overviews(blocks, headers)) == sorted(want, key=repr)
+
+
+def test_small_blocks_are_sampled_together(monkeypatch):
+    calls = []
+    place = warp.grid_coordinates
+    monkeypatch.setattr(warp, "grid_coordinates", lambda *args: calls.append(1) or place(*args))
+    plan = {"raster_id": "r", "west": 13.0, "north": 45.0, "res": 0.001, "out_width": 16, "out_height": 800, "epsg": 32633, "width": 9, "height": 9,
+            "x0": 342000.0, "y0": 4984000.0, "dx": 60.0, "dy": -60.0, "block_size": 16, "fill": 5, "block_col": 0}
+    parts = pa.array([[]] * 50, pa.list_(pa.struct([*((c, pa.int32()) for c in ("channel", "row", "column", "block_w")), ("values", pa.list_(pa.int32()))])))
+    batch = pa.RecordBatch.from_arrays([pa.array([plan | {"block_row": k} for k in range(50)]), pa.array([[1]] * 50, pa.list_(pa.int32())), parts], ["plan", "channels", "parts"])
+    sampled = pa.Table.from_batches(warp._sample(iter([batch])))
+    assert sampled["block_row"].to_pylist() == list(range(50)) and {len(v) for v in sampled["values"].to_pylist()} == {256}
+    assert len(calls) == 1
