@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from rasters import BLOCKS, cut, make_headers
 
+from scenelake.functions.radiometry import stretch
 from scenelake.operators import composite, geometry, stats
-from scenelake.operators.blocks import pixel_view
+from scenelake.operators.blocks import pixel_view, retile
 from scenelake.operators.points import point_sample
 
 
@@ -24,10 +25,13 @@ def tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
 def _inputs(df, kind):
     """Input columns of each step of a kind in a plan."""
-    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in re.findall(rf"\(\d+\) {kind}\b.*\nInput \[\d+\]: \[(.*)\]", plan)]
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in re.findall(rf"\(\d+\) {kind}\b.*\nInput \[\d+\]: \[(.*)\]", _plan(df))]
 
 
 @pytest.mark.parametrize("made", [
@@ -46,3 +50,20 @@ def test_point_samples_are_not_shuffled(spark, tables):
     dealt = _inputs(samples, "Exchange")
     assert dealt and not any({"point_id", "raster_id"} <= columns for columns in dealt)
     assert sorted(tuple(r) for r in samples.collect()) == [(1, band, 1, 1, 7) for band in ("B02", "B03", "B04")]
+
+
+def test_retile_moves_pieces_of_blocks_not_lines(tables):
+    rasters, blocks = tables
+    dealt = _inputs(retile(blocks, rasters, 128), "ObjectHashAggregate")
+    assert dealt and not any("line" in columns for columns in dealt)
+
+
+def test_bands_of_a_composite_are_joined_once(tables):
+    # one join for scenes whose bands share a block size, one for the others
+    assert len(re.findall(r"SortMergeJoin LeftOuter", _plan(composite.rgb_composite(*tables)))) == 2
+
+
+def test_stretch_computes_each_step_once(spark):
+    samples = spark.createDataFrame([(None,), (0,), (1500,), (60000,)], "dn int").select(stretch(F.col("dn")).alias("v"))
+    assert samples._jdf.queryExecution().analyzed().toString().count("cast(dn") == 1
+    assert [r.v for r in samples.collect()] == [None, 1, 51, 115]
