@@ -42,6 +42,14 @@ def test_block_size_does_not_matter(spark, size):
         assert missing.count() == len(want) and missing.where("dn IS NULL").count() > sum(dn is None for *_, dn in want)
 
 
+def test_source_blocks_are_sent_once_to_a_neighbourhood(spark):
+    headers = make_headers(spark, {"r": (32633, 45, 33, 1, "uint16", None, 310000.0, 5600000.0, 60.0, -60.0, 16)})
+    planned = warp._with_sources(warp.output_blocks(target_grid(headers), headers))
+    wanted = [(r.row, r.column) for r in warp.wanted_sources(planned).collect() if r.row is not None]
+    assert sorted(wanted) == [(row, column) for row in range(3) for column in range(3)]
+    assert planned.select(F.explode("beneath")).count() > len(wanted)
+
+
 @pytest.mark.parametrize("size", [7, 8])
 def test_retile_and_overviews_equal_plain_loops(spark, size):
     rng = random.Random(size)
