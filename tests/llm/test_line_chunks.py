@@ -76,3 +76,25 @@ def test_near_copies_go_whole_and_shared_passages_alone(make_docs):
     part = [f"another {line[::-1]}" for line in lines[:9]]
     got = remove_repeated_chunks(make_docs([(1, "\n".join(lines)), (2, "\n".join(copy)), (3, "\n".join(part + lines[6:]))])).collect()
     assert {r.doc_id: r.text for r in got} == {1: "\n".join(lines), 2: "", 3: "\n".join(part)}
+
+
+def test_texts_are_shuffled_once(spark, make_docs, tmp_path):
+    lines = [" ".join(f"w{i}x{j}" for j in range(15)) for i in range(12)]
+    rows = [(n, "\n".join([*lines, f"end {n}"])) for n in range(7)]
+    make_docs(rows).write.parquet(str(tmp_path / "docs"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = remove_repeated_chunks(spark.read.parquet(str(tmp_path / "docs")).select("doc_id", "text"))
+        assert {r.doc_id: r.text for r in cleaned.collect()} == {0: rows[0][1]} | dict.fromkeys(range(1, 7), "")
+        plan = cleaned._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"ReusedExchange \[\w+#\d+L?, \w+#\d+, _doc#", plan)
+
+
+def test_copies_meet_their_source_in_every_group(make_docs, monkeypatch):
+    monkeypatch.setattr("scenelake.llm.line_chunks.GROUP_COPIES", 2)
+    lines = [" ".join(f"w{i}x{j}" for j in range(15)) for i in range(12)]
+    rows = [(n, "\n".join([*lines, f"end {n}"])) for n in range(9)]
+    assert {r.doc_id: r.text for r in remove_repeated_chunks(make_docs(rows)).collect()} == {0: rows[0][1]} | dict.fromkeys(range(1, 9), "")
